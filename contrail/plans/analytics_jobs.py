@@ -104,3 +104,17 @@ def airport_coverage_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame
         load_us_airports(spark, tables_dir),
         tables.airports(spark, tables_dir),
     )
+
+
+def route_network_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airports grouped into connected networks per year."""
+    from contrail.operators.network import route_network_components
+
+    return route_network_components(load_silver(spark, tables_dir))
+
+
+def delay_risk_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late-arrival model trained before mid-2022 and scored after it."""
+    from contrail.operators.risk import delay_risk_model
+
+    return delay_risk_model(tables.flight_records(spark, tables_dir))

@@ -58,3 +58,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` reliably and return a frame that reads it back.
+
+    Uses ``DataFrame.checkpoint`` into the session's ``spark.checkpoint.dir``
+    when one is configured; otherwise writes a Parquet table under the
+    warehouse folder. Either way the data survives the loss of an executor,
+    unlike a local checkpoint.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        checkpoint_dir(spark)
+        return df.checkpoint(eager=True)
+    path = f"{output_root(spark)}/_lineage/{run_id()}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
