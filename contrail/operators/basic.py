@@ -1,0 +1,34 @@
+"""Small relational helpers the pipeline uses by name."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Drop helper columns; names that are absent are ignored."""
+    return df.drop(*cols)
+
+
+def filter_missing(df: DataFrame, col: str, missing: bool = True) -> DataFrame:
+    """Rows where ``col`` is NULL (or, with ``missing=False``, is not)."""
+    c = F.col(col)
+    return df.where(c.isNull() if missing else c.isNotNull())
+
+
+def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Distinct rows of the projection on ``cols`` (all columns by default)."""
+    return (df.select(*cols) if cols else df).distinct()
+
+
+def sort_periods(df: DataFrame, year: str = "year", month: str = "month") -> DataFrame:
+    """Sorted ascending by year, then month."""
+    return df.orderBy(year, month)
+
+
+def preview(df: DataFrame, n: int = 10, order_by: Sequence[str | Column] | None = None) -> DataFrame:
+    """``n`` rows; pass ``order_by`` for a deterministic choice."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

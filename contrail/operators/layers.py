@@ -127,29 +127,73 @@ def add_dest_coordinates(flights: DataFrame, airports: DataFrame, broadcast_ok:
 # ---------------------------------------------------------------- silver
 
 
+def clock_columns() -> dict:
+    """Scheduled times as minutes after midnight, both conventions for 2400."""
+    return {
+        "crsdeptime_total_minutes": clock_minutes_raw("CRSDepTime"),
+        "crs_arrtime_total_minutes": clock_minutes_raw("CRSArrTime"),
+        "crs_departure_time_minutes": clock_minutes("CRSDepTime"),
+        "crs_arrival_time_minutes": clock_minutes("CRSArrTime"),
+    }
+
+
+def status_flag_columns() -> dict:
+    """Boolean status flags; a NULL indicator or delay gives false."""
+    return {
+        "is_cancelled": is_true(F.col("Cancelled").cast("int") == 1),
+        "is_divarted": is_true(F.col("Diverted").cast("int") == 1),
+        "is_departure_delay": is_true(F.col("DepDelay") > 0),
+        "is_arrival_delayed": is_true(F.col("ArrDelayMinutes") > 0),
+    }
+
+
+def date_part_columns(col: str = "FlightDate") -> dict:
+    """Year, month, quarter and weekday (Sunday is 1) of a date column."""
+    d = F.col(col)
+    return {
+        "flight_year": F.year(d),
+        "flight_month": F.month(d),
+        "flight_quarter": F.quarter(d),
+        "day_of_week": F.dayofweek(d),
+    }
+
+
+def code_columns() -> dict:
+    """Upper-cased carrier, origin and destination codes (not trimmed)."""
+    return {
+        "airline_code": upper_code("IATA_CODE_Reporting_Airline"),
+        "origin_code": upper_code("Origin"),
+        "destination_code": upper_code("Dest"),
+    }
+
+
+def add_status_flags(df: DataFrame) -> DataFrame:
+    """Add ``is_cancelled, is_divarted, is_departure_delay, is_arrival_delayed``."""
+    return df.withColumns(status_flag_columns())
+
+
+def add_date_parts(df: DataFrame, col: str = "FlightDate") -> DataFrame:
+    """Add ``flight_year, flight_month, flight_quarter, day_of_week``."""
+    return df.withColumns(date_part_columns(col))
+
+
+def normalize_codes(df: DataFrame) -> DataFrame:
+    """Add ``airline_code, origin_code, destination_code``, upper-cased."""
+    return df.withColumns(code_columns())
+
+
 def silver_derived_columns() -> list:
-    """The 19 derived columns computed before the airport lookups, in order."""
-    fd = F.col("FlightDate")
-    return [
-        clock_minutes_raw("CRSDepTime").alias("crsdeptime_total_minutes"),
-        clock_minutes_raw("CRSArrTime").alias("crs_arrtime_total_minutes"),
-        clock_minutes("CRSDepTime").alias("crs_departure_time_minutes"),
-        clock_minutes("CRSArrTime").alias("crs_arrival_time_minutes"),
-        is_true(F.col("Cancelled").cast("int") == 1).alias("is_cancelled"),
-        is_true(F.col("Diverted").cast("int") == 1).alias("is_divarted"),
-        is_true(F.col("DepDelay") > 0).alias("is_departure_delay"),
-        is_true(F.col("ArrDelayMinutes") > 0).alias("is_arrival_delayed"),
-        delay_bucket("Cancelled", "ArrDelayMinutes").alias("arrival_delay_category_bucket"),
-        F.year(fd).alias("flight_year"),
-        F.month(fd).alias("flight_month"),
-        F.quarter(fd).alias("flight_quarter"),
-        F.dayofweek(fd).alias("day_of_week"),
-        upper_code("IATA_CODE_Reporting_Airline").alias("airline_code"),
-        upper_code("Origin").alias("origin_code"),
-        upper_code("Dest").alias("destination_code"),
-        cancellation_reason("CancellationCode").alias("cancellation_reason"),
-        flight_number_extract("Flight_Number_Reporting_Airline").alias("flight_number_extract"),
-    ]
+    """The 18 derived columns computed before the airport lookups, in order."""
+    derived = {
+        **clock_columns(),
+        **status_flag_columns(),
+        "arrival_delay_category_bucket": delay_bucket("Cancelled", "ArrDelayMinutes"),
+        **date_part_columns(),
+        **code_columns(),
+        "cancellation_reason": cancellation_reason("CancellationCode"),
+        "flight_number_extract": flight_number_extract("Flight_Number_Reporting_Airline"),
+    }
+    return [c.alias(name) for name, c in derived.items()]
 
 
 def silver_flights(
