@@ -1,9 +1,12 @@
 """Chance that a flight arrives 15+ minutes late, from facts known before
 departure.
 
-Each categorical fact (carrier, airports, scheduled hours, month, weekday,
-distance band, and a few pairs) is encoded as the smoothed late rate seen
-in the training period; a logistic regression then weighs the encodings.
+Each categorical fact (carrier, scheduled hours, month, weekday, distance
+band, and carrier by hour and by month) is encoded as the smoothed late
+rate seen in the training period, computed out of fold so the model never
+sees an encoding built from the row's own label; a logistic regression then
+weighs the encodings. Airport and route keys were tried and added nothing
+on held-out months.
 Encodings are small aggregates joined back by key, the regression is
 Spark ML's distributed optimiser, and the score is the area under the ROC
 curve on flights after the cut-off date, so no future information leaks
@@ -24,8 +27,6 @@ SMOOTHING = 50.0
 
 FEATURE_KEYS: dict[str, list[str]] = {
     "carrier": ["carrier"],
-    "origin": ["origin"],
-    "dest": ["dest"],
     "dep_hour": ["dep_hour"],
     "arr_hour": ["arr_hour"],
     "month": ["month"],
@@ -33,8 +34,6 @@ FEATURE_KEYS: dict[str, list[str]] = {
     "distance_band": ["distance_band"],
     "carrier_dep_hour": ["carrier", "dep_hour"],
     "carrier_month": ["carrier", "month"],
-    "origin_dep_hour": ["origin", "dep_hour"],
-    "route": ["origin", "dest"],
 }
 
 
@@ -56,23 +55,40 @@ def labelled_flights(raw: DataFrame) -> DataFrame:
     )
 
 
+FOLDS = 5
+
+
+def _rate(total: str, count: str, prior: float):
+    return (F.col(total) + F.lit(SMOOTHING * prior)) / (F.col(count) + F.lit(SMOOTHING))
+
+
+def _logit(c):
+    return F.log(c / (1 - c))
+
+
 def _encodings(train: DataFrame, prior: float) -> dict[str, DataFrame]:
+    """Per feature: smoothed late rate per key over all training rows
+    (``te``) and, per fold, over the other folds only (``oof``), so the
+    model is fitted on encodings that did not see the row's own label."""
     out = {}
     for name, keys in FEATURE_KEYS.items():
-        out[name] = train.groupBy(*keys).agg(
-            ((F.sum("label") + F.lit(SMOOTHING * prior)) / (F.count(F.lit(1)) + F.lit(SMOOTHING))).alias(f"te_{name}")
+        per_fold = train.groupBy(*keys, "fold").agg(F.sum("label").alias("s"), F.count(F.lit(1)).alias("n"))
+        totals = per_fold.groupBy(*keys).agg(F.sum("s").alias("ts"), F.sum("n").alias("tn"))
+        oof = per_fold.join(totals, keys).select(
+            *keys,
+            "fold",
+            ((F.col("ts") - F.col("s") + F.lit(SMOOTHING * prior)) / (F.col("tn") - F.col("n") + F.lit(SMOOTHING))).alias(f"te_{name}"),
         )
+        full = totals.select(*keys, _rate("ts", "tn", prior).alias(f"te_{name}"))
+        out[name] = (oof, full)
     return out
 
 
-def _logit(c):
-    return F.log(c / (1 - c))
-
-
-def _encode(df: DataFrame, encodings: dict[str, DataFrame], prior: float) -> DataFrame:
+def _encode(df: DataFrame, encodings: dict[str, tuple[DataFrame, DataFrame]], prior: float, in_sample: bool) -> DataFrame:
     out = df
     for name, keys in FEATURE_KEYS.items():
-        out = out.join(encodings[name], keys, "left")
+        oof, full = encodings[name]
+        out = out.join(oof, [*keys, "fold"], "left") if in_sample else out.join(full, keys, "left")
     return out.select(
         "label",
         *[_logit(F.coalesce(F.col(f"te_{n}"), F.lit(prior))).alias(f"x_{n}") for n in FEATURE_KEYS],
@@ -88,15 +104,17 @@ def delay_risk_model(raw: DataFrame, cutoff: _dt.date | str = "2022-07-01") -> D
 
     flights = labelled_flights(raw)
     cut = F.lit(cutoff).cast("date")
-    train = flights.where(F.col("flight_date") < cut)
+    train = flights.where(F.col("flight_date") < cut).withColumn(
+        "fold", F.pmod(F.xxhash64(*flights.columns), F.lit(FOLDS))
+    )
     test = flights.where(F.col("flight_date") >= cut)
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("p")).first()
     test_rows = test.count()
     prior = min(max(float(stats["p"] or 0.5), 1e-6), 1 - 1e-6)
     enc = _encodings(train, prior)
     assembler = VectorAssembler(inputCols=[f"x_{n}" for n in FEATURE_KEYS], outputCol="features")
-    train_x = assembler.transform(_encode(train, enc, prior))
-    test_x = assembler.transform(_encode(test, enc, prior))
+    train_x = assembler.transform(_encode(train, enc, prior, in_sample=True))
+    test_x = assembler.transform(_encode(test.withColumn("fold", F.lit(-1)), enc, prior, in_sample=False))
     model = LogisticRegression(maxIter=50, regParam=0.001).fit(train_x)
     auc = None
     if test_rows:
