@@ -214,8 +214,11 @@ def silver_flights(
         ]
     )
     derived = dated.select(*BRONZE_COLUMNS, *silver_derived_columns())
-    ok = _broadcastable(airport_lookup(airports), max_broadcast_rows)
-    located = add_dest_coordinates(add_origin_coordinates(derived, airports, ok), airports, ok)
+    # The validated lookup is computed once and kept for both joins; if an
+    # executor holding it is lost, Spark recomputes it from the airport list.
+    lookup = airport_lookup(airports).select("iata", "lat", "lon").cache()
+    ok = _broadcastable(lookup, max_broadcast_rows)
+    located = add_dest_coordinates(add_origin_coordinates(derived, lookup, ok), lookup, ok)
     return located.select(
         *BRONZE_COLUMNS,
         *[c for c in derived.columns if c not in BRONZE_COLUMNS],

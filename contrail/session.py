@@ -75,3 +75,4 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = f"{output_root(spark)}/_lineage/{run_id()}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
