@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.expressions import parse_iso_date
+from contrail.session import MAX_BROADCAST_ROWS
 
 # Prior weight, in flights, given to the overall late rate when smoothing.
 SMOOTHING = 50.0
@@ -85,10 +86,15 @@ def _encodings(train: DataFrame, prior: float) -> dict[str, DataFrame]:
 
 
 def _encode(df: DataFrame, encodings: dict[str, tuple[DataFrame, DataFrame]], prior: float, in_sample: bool) -> DataFrame:
+    """Join each encoding onto the flights. Encodings have one row per key
+    (and fold), bounded by the key's domain (carriers x 24 hours at most),
+    so they are broadcast after a size check and flights never shuffle."""
     out = df
     for name, keys in FEATURE_KEYS.items():
         oof, full = encodings[name]
-        out = out.join(oof, [*keys, "fold"], "left") if in_sample else out.join(full, keys, "left")
+        side = oof if in_sample else full
+        side = F.broadcast(side) if side.count() <= MAX_BROADCAST_ROWS else side
+        out = out.join(side, [*keys, "fold"] if in_sample else keys, "left")
     return out.select(
         "label",
         *[_logit(F.coalesce(F.col(f"te_{n}"), F.lit(prior))).alias(f"x_{n}") for n in FEATURE_KEYS],

@@ -94,8 +94,9 @@ def layer_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of raw, bronze and silver and the flight totals of three
     gold tables, each checked against the raw count.
 
-    Silver is cached once so the three gold totals reuse it rather than
-    recomputing it from the raw files.
+    Each count reads only the columns it needs (a count of silver reads
+    the join keys, a gold total the group keys), so nothing as wide as
+    silver is cached or shuffled.
     """
     from contrail.operators import gold
     from contrail.operators.layers import silver_flights, us_airports
@@ -103,17 +104,14 @@ def layer_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = tables.flight_records(spark, tables_dir)
     bronze = bronze_flights(raw)
     us = us_airports(tables.airports(spark, tables_dir))
-    silver = silver_flights(bronze, us).persist()
-    try:
-        counts = {
-            "raw": raw.count(),
-            "bronze": bronze.count(),
-            "silver": silver.count(),
-            "monthly_total": gold.monthly_airline_kpis(silver).agg(F.sum("total_number_of_flights")).first()[0],
-            "route_total": gold.annual_route_kpis(silver).agg(F.sum("number_of_flights")).first()[0],
-            "departure_total": gold.airport_departure_kpis(silver, us).agg(F.sum("total_departure")).first()[0],
-        }
-    finally:
-        silver.unpersist()
+    silver = silver_flights(bronze, us)
+    counts = {
+        "raw": raw.count(),
+        "bronze": bronze.count(),
+        "silver": silver.count(),
+        "monthly_total": gold.monthly_airline_kpis(silver).agg(F.sum("total_number_of_flights")).first()[0],
+        "route_total": gold.annual_route_kpis(silver).agg(F.sum("number_of_flights")).first()[0],
+        "departure_total": gold.airport_departure_kpis(silver, us).agg(F.sum("total_departure")).first()[0],
+    }
     rows = [(k, int(v or 0), int(v or 0) == counts["raw"]) for k, v in counts.items()]
     return spark.createDataFrame(rows, "layer string, rows bigint, matches_raw boolean")
