@@ -135,6 +135,18 @@ def publish_table(
     return path
 
 
+# How landed CSV is written: a header, values kept exactly (no trimming of
+# padded text such as tail numbers), quotes doubled inside quoted fields, NULL
+# as an empty field and empty text as "". Read it back with
+# ``contrail.sources.files.read_landed_csv``.
+LANDED_CSV_WRITE_OPTIONS = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "escape": '"',
+}
+
+
 def land_by_period(
     df: DataFrame, root: str, year_col: str = "land_year", month_col: str = "land_month"
 ) -> None:
@@ -146,7 +158,7 @@ def land_by_period(
     (
         df.hint("rebalance", year_col, month_col)
         .write.mode("overwrite")
-        .option("header", True)
+        .options(**LANDED_CSV_WRITE_OPTIONS)
         .partitionBy(year_col, month_col)
         .csv(root)
     )

@@ -48,7 +48,7 @@ def test_load_by_name_matches_any_case(spark, scratch):
     assert [tuple(r) for r in out.collect()] == [(None, "x", 1.5)]
 
 
-def test_land_by_period_round_trip(spark):
+def test_land_by_period_round_trip(spark, scratch):
     counts = landing_jobs.land_csv_by_period_job(spark, scale_dir("sf0.001"))
     raw = spark.read.parquet(os.path.join(scale_dir("sf0.001"), "flight_records.parquet"))
     total = raw.where(F.col("source_file").endswith(".csv")).count()
@@ -56,6 +56,24 @@ def test_land_by_period_round_trip(spark):
     assert all(m is None or len(m) == 2 for m in [r.land_month for r in counts.collect()])
 
 
+def test_landed_csv_reads_back_exactly(spark, scratch):
+    from contrail.schemas import FLIGHT_COLUMNS
+    from contrail.sources.files import read_landed_csv
+
+    raw = spark.read.parquet(os.path.join(scale_dir("sf0.01"), "flight_records.parquet")).select(*FLIGHT_COLUMNS)
+    # Made-up edge values: empty text, padded text, quotes and commas, non-ASCII.
+    odd = spark.createDataFrame(
+        [("", " N1 A ", 'say "hi", ok', "Zoë, ÅK")], "FlightDate string, Tail_Number string, OriginCityName string, DestCityName string"
+    )
+    filler = raw.limit(1).drop("FlightDate", "Tail_Number", "OriginCityName", "DestCityName")
+    rows = raw.unionByName(odd.crossJoin(filler)).withColumns({"land_year": F.lit(2021), "land_month": F.lit("01")})
+    target = f"{scratch}/landed_exact"
+    sinks.land_by_period(rows, target)
+    back = read_landed_csv(spark, target, landing_jobs.LANDED_PERIOD_SCHEMA).select(*FLIGHT_COLUMNS)
+    assert back.exceptAll(rows.select(*FLIGHT_COLUMNS)).count() == 0
+    assert rows.select(*FLIGHT_COLUMNS).exceptAll(back).count() == 0
+
+
 def test_auto_ingest_loads_each_file_once(spark, scratch):
     base = f"{scratch}/ingest"
     src, target, ckpt = f"{base}/landing", f"{base}/serving", f"{base}/ckpt"
