@@ -280,3 +280,149 @@ def airport_coverage_gaps(raw: DataFrame, us_airports: DataFrame, all_airports:
     return unresolved.join(
         all_codes.withColumn("in_full_list", F.lit(True)), "code", "left"
     ).select("code", "as_origin", "as_destination", F.coalesce("in_full_list", F.lit(False)).alias("in_full_list"))
+
+
+# ---------------------------------------------------------------- further reports on landed rows
+
+
+def _flight_period(raw: DataFrame) -> DataFrame:
+    """Landed rows with flight year and month, normalised codes and status flags."""
+    from contrail.functions.expressions import parse_iso_date, upper_code
+
+    d = parse_iso_date("FlightDate")
+    return raw.withColumns(
+        {
+            "flight_year": F.year(d),
+            "flight_month": F.month(d),
+            "airline_code": upper_code("IATA_CODE_Reporting_Airline"),
+            "origin_code": upper_code("Origin"),
+            "destination_code": upper_code("Dest"),
+            "_operated": F.coalesce(F.col("Cancelled").cast("int") != 1, F.lit(True)),
+            "_diverted": F.coalesce(F.col("Diverted").cast("int") == 1, F.lit(False)),
+        }
+    )
+
+
+def taxi_time_profile(raw: DataFrame) -> DataFrame:
+    """Monthly taxi times per airport and airline: taxi-out of operated
+    departures and taxi-in of operated, completed arrivals at the airport.
+    Each flight contributes one departure row and one arrival row, which are
+    aggregated map-side, so a hub's flights never meet in one task."""
+    f = _flight_period(raw)
+    legs = f.select(
+        "flight_year",
+        "flight_month",
+        "airline_code",
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("origin_code").alias("airport_code"),
+                    F.col("_operated").alias("departure"),
+                    F.lit(False).alias("arrival"),
+                    F.col("TaxiOut").alias("taxi_out"),
+                    F.lit(None).cast("double").alias("taxi_in"),
+                ),
+                F.struct(
+                    F.col("destination_code").alias("airport_code"),
+                    F.lit(False).alias("departure"),
+                    (F.col("_operated") & ~F.col("_diverted")).alias("arrival"),
+                    F.lit(None).cast("double").alias("taxi_out"),
+                    F.col("TaxiIn").alias("taxi_in"),
+                ),
+            )
+        ).alias("leg"),
+    ).select("flight_year", "flight_month", "airline_code", "leg.*")
+    agg = legs.where(F.col("airport_code").isNotNull()).groupBy(
+        "flight_year", "flight_month", "airport_code", "airline_code"
+    ).agg(
+        F.count_if("departure").alias("departures"),
+        F.round(F.avg(F.when(F.col("departure"), F.col("taxi_out"))), 2).alias("avg_taxi_out"),
+        F.count_if("arrival").alias("arrivals"),
+        F.round(F.avg(F.when(F.col("arrival"), F.col("taxi_in"))), 2).alias("avg_taxi_in"),
+    )
+    return agg.where((F.col("departures") > 0) | (F.col("arrivals") > 0))
+
+
+def diversion_report(raw: DataFrame) -> DataFrame:
+    """Monthly diverted flights per airline, their share of all flights, how
+    many landed somewhere, and the most common first diversion airport
+    (ties go to the smallest code)."""
+    f = _flight_period(raw)
+    keys = ["flight_year", "flight_month", "airline_code"]
+    totals = f.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if("_diverted").alias("diverted_flights"),
+        F.count_if(F.col("_diverted") & (F.col("DivAirportLandings") > 0)).alias("diverted_with_landing"),
+    )
+    per_airport = (
+        f.where(F.col("_diverted") & F.col("Div1Airport").isNotNull())
+        .groupBy(*keys, "Div1Airport")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    w = Window.partitionBy(*keys).orderBy(F.desc("n"), F.asc("Div1Airport"))
+    top = (
+        per_airport.withColumn("_r", F.row_number().over(w))
+        .where(F.col("_r") == 1)
+        .select(*keys, F.col("Div1Airport").alias("top_diversion_airport"), F.col("n").alias("top_diversion_flights"))
+    )
+    joined = totals.join(top, [totals[k].eqNullSafe(top[k]) for k in keys], "left")
+    return joined.select(
+        *[totals[k] for k in keys],
+        "flights",
+        "diverted_flights",
+        percentage("diverted_flights", "flights").alias("diverted_percentage"),
+        "diverted_with_landing",
+        "top_diversion_airport",
+        "top_diversion_flights",
+    ).where(F.col("diverted_flights") > 0)
+
+
+SHORT_TURNAROUND_MINUTES = 30
+
+
+def aircraft_turnarounds(raw: DataFrame, short: int = SHORT_TURNAROUND_MINUTES) -> DataFrame:
+    """Monthly scheduled turnarounds per airline. Legs of one aircraft and
+    day are ordered by scheduled departure; every leg after the first forms
+    a pair with the leg before it. A pair connects when the leg leaves from
+    where the previous one arrived; for connecting pairs the turnaround is
+    the scheduled departure minus the previous scheduled arrival, in minutes.
+    Reports pairs, connecting pairs, the mean turnaround (non-negative ones),
+    short ones (under ``short`` minutes) and negative ones (schedule
+    conflicts)."""
+    from contrail.functions.expressions import clock_minutes, clock_minutes_raw, parse_iso_date
+
+    f = _flight_period(raw).where(
+        F.col("Tail_Number").isNotNull() & parse_iso_date("FlightDate").isNotNull() & F.col("CRSDepTime").isNotNull()
+    ).select(
+        "Tail_Number",
+        "FlightDate",
+        "flight_year",
+        "flight_month",
+        "airline_code",
+        "origin_code",
+        "destination_code",
+        clock_minutes_raw("CRSDepTime").alias("_dep_order"),
+        clock_minutes("CRSDepTime").alias("dep_minutes"),
+        clock_minutes("CRSArrTime").alias("arr_minutes"),
+        "Flight_Number_Reporting_Airline",
+    )
+    # A total order, so pairs (and the carrier they count for) do not depend
+    # on how ties happen to fall.
+    w = Window.partitionBy("Tail_Number", "FlightDate").orderBy(
+        "_dep_order", "origin_code", "destination_code", "airline_code", "Flight_Number_Reporting_Airline", "arr_minutes"
+    )
+    pairs = f.select(
+        "*",
+        F.lag("destination_code").over(w).alias("_prev_dest"),
+        F.lag("arr_minutes").over(w).alias("_prev_arr"),
+        F.row_number().over(w).alias("_leg"),
+    ).where(F.col("_leg") > 1)
+    connects = F.coalesce(F.col("origin_code") == F.col("_prev_dest"), F.lit(False))
+    gap = F.when(connects, F.col("dep_minutes") - F.col("_prev_arr"))
+    return pairs.groupBy("flight_year", "flight_month", "airline_code").agg(
+        F.count(F.lit(1)).alias("leg_pairs"),
+        F.count_if(connects).alias("connecting_pairs"),
+        F.round(F.avg(F.when(gap >= 0, gap)), 2).alias("avg_turnaround_minutes"),
+        F.count_if((gap >= 0) & (gap < short)).alias("short_turnarounds"),
+        F.count_if(gap < 0).alias("negative_turnarounds"),
+    )

@@ -327,5 +327,6 @@ SELECT Tail_Number, FlightDate,
   lag(destination_code) OVER w AS prev_destination,
   origin_code = lag(destination_code) OVER w AS origin_matches_prev
 FROM legs
-WINDOW w AS (PARTITION BY Tail_Number, FlightDate ORDER BY crsdeptime_total_minutes, origin_code, destination_code)
+WINDOW w AS (PARTITION BY Tail_Number, FlightDate
+             ORDER BY crsdeptime_total_minutes NULLS FIRST, origin_code NULLS FIRST, destination_code NULLS FIRST)
 """

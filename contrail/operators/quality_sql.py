@@ -164,3 +164,78 @@ agg AS (
 )
 SELECT *, {r("great_circle_km / NULLIF(max_distance * 1.609344, 0)", 4)} AS ratio FROM agg
 """
+
+_PERIOD_ROWS = f"""
+  SELECT *, CAST(year(d) AS INTEGER) AS fy, CAST(month(d) AS INTEGER) AS fm,
+    upper(IATA_CODE_Reporting_Airline) AS ac, upper(Origin) AS oc, upper(Dest) AS dc,
+    COALESCE(CAST(trunc(Cancelled) AS INTEGER) <> 1, true) AS op,
+    COALESCE(CAST(trunc(Diverted) AS INTEGER) = 1, false) AS dv
+  FROM (SELECT *, {_ISO} AS d FROM flight_records)
+"""
+
+TAXI_TIME_PROFILE_SQL = f"""
+WITH f AS ({_PERIOD_ROWS}),
+legs AS (
+  SELECT fy, fm, ac, oc AS airport_code, op AS departure, false AS arrival,
+         TaxiOut AS taxi_out, CAST(NULL AS DOUBLE) AS taxi_in FROM f
+  UNION ALL
+  SELECT fy, fm, ac, dc, false, op AND NOT dv, CAST(NULL AS DOUBLE), TaxiIn FROM f
+),
+agg AS (
+  SELECT fy AS flight_year, fm AS flight_month, airport_code, ac AS airline_code,
+    count(*) FILTER (WHERE departure) AS departures,
+    {r("avg(taxi_out) FILTER (WHERE departure)", 2)} AS avg_taxi_out,
+    count(*) FILTER (WHERE arrival) AS arrivals,
+    {r("avg(taxi_in) FILTER (WHERE arrival)", 2)} AS avg_taxi_in
+  FROM legs WHERE airport_code IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM agg WHERE departures > 0 OR arrivals > 0
+"""
+
+DIVERSION_REPORT_SQL = f"""
+WITH f AS ({_PERIOD_ROWS}),
+totals AS (
+  SELECT fy, fm, ac, count(*) AS flights, count(*) FILTER (WHERE dv) AS diverted,
+    count(*) FILTER (WHERE dv AND DivAirportLandings > 0) AS landed
+  FROM f GROUP BY ALL
+),
+per AS (SELECT fy, fm, ac, Div1Airport, count(*) AS n FROM f WHERE dv AND Div1Airport IS NOT NULL GROUP BY ALL),
+top AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fy, fm, ac ORDER BY n DESC, Div1Airport ASC) AS rn FROM per)
+  WHERE rn = 1
+)
+SELECT t.fy AS flight_year, t.fm AS flight_month, t.ac AS airline_code, t.flights,
+  t.diverted AS diverted_flights,
+  {r("CAST(t.diverted AS DOUBLE) / NULLIF(t.flights, 0) * 100", 2)} AS diverted_percentage,
+  t.landed AS diverted_with_landing, p.Div1Airport AS top_diversion_airport, p.n AS top_diversion_flights
+FROM totals t LEFT JOIN top p
+  ON t.fy IS NOT DISTINCT FROM p.fy AND t.fm IS NOT DISTINCT FROM p.fm AND t.ac IS NOT DISTINCT FROM p.ac
+WHERE t.diverted > 0
+"""
+
+AIRCRAFT_TURNAROUNDS_SQL = f"""
+WITH f AS (
+  SELECT Tail_Number, FlightDate, fy, fm, ac, oc, dc, Flight_Number_Reporting_Airline AS fn,
+    CAST(floor(CRSDepTime / 100) * 60 + CRSDepTime % 100 AS BIGINT) AS dep_order,
+    CASE WHEN CRSDepTime = 2400 THEN 0 ELSE CAST(floor(CRSDepTime / 100) * 60 + CRSDepTime % 100 AS BIGINT) END AS dep_minutes,
+    CASE WHEN CRSArrTime = 2400 THEN 0 ELSE CAST(floor(CRSArrTime / 100) * 60 + CRSArrTime % 100 AS BIGINT) END AS arr_minutes
+  FROM ({_PERIOD_ROWS})
+  WHERE Tail_Number IS NOT NULL AND d IS NOT NULL AND CRSDepTime IS NOT NULL
+),
+l AS (
+  SELECT *, lag(dc) OVER w AS prev_dest, lag(arr_minutes) OVER w AS prev_arr, row_number() OVER w AS leg FROM f
+  WINDOW w AS (PARTITION BY Tail_Number, FlightDate ORDER BY dep_order NULLS FIRST, oc NULLS FIRST, dc NULLS FIRST,
+               ac NULLS FIRST, fn NULLS FIRST, arr_minutes NULLS FIRST)
+),
+g AS (
+  SELECT *, COALESCE(oc = prev_dest, false) AS connects,
+    CASE WHEN COALESCE(oc = prev_dest, false) THEN dep_minutes - prev_arr END AS gap
+  FROM l WHERE leg > 1
+)
+SELECT fy AS flight_year, fm AS flight_month, ac AS airline_code, count(*) AS leg_pairs,
+  count(*) FILTER (WHERE connects) AS connecting_pairs,
+  {r("avg(gap) FILTER (WHERE gap >= 0)", 2)} AS avg_turnaround_minutes,
+  count(*) FILTER (WHERE gap >= 0 AND gap < 30) AS short_turnarounds,
+  count(*) FILTER (WHERE gap < 0) AS negative_turnarounds
+FROM g GROUP BY ALL
+"""

@@ -118,3 +118,18 @@ def delay_risk_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from contrail.operators.risk import delay_risk_model
 
     return delay_risk_model(tables.flight_records(spark, tables_dir))
+
+
+def taxi_time_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly taxi-out and taxi-in minutes per airport and airline."""
+    return analytics.taxi_time_profile(tables.flight_records(spark, tables_dir))
+
+
+def diversion_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly diverted flights per airline with the usual diversion airport."""
+    return analytics.diversion_report(tables.flight_records(spark, tables_dir))
+
+
+def aircraft_turnarounds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly scheduled aircraft turnarounds per airline."""
+    return analytics.aircraft_turnarounds(tables.flight_records(spark, tables_dir))
