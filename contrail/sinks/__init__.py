@@ -117,15 +117,19 @@ def publish_table(
     root: str,
     partition_by: Sequence[str] | None = None,
     fmt: str = "parquet",
+    label: str | None = None,
 ) -> str:
     """Write ``df`` as a new complete snapshot of table ``name`` and point the
     catalog name at it. Returns the snapshot path.
 
     The snapshot folder is new for every run, so a failed write never touches
-    the snapshot readers currently use.
+    the snapshot readers currently use. ``label`` is appended to the folder
+    name, which lets a table carry one fact about its snapshot (such as the
+    last day applied) that changes together with the data.
     """
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    path = f"{root.rstrip('/')}/{name}/snapshot={stamp}-{run_id()[:12]}"
+    suffix = f"--{label}" if label else ""
+    path = f"{root.rstrip('/')}/{name}/snapshot={stamp}-{run_id()[:12]}{suffix}"
     writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     writer = writer_df.write.format(fmt).mode("errorifexists")
     if partition_by:

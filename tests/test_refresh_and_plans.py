@@ -68,3 +68,14 @@ def test_year_scan_pushes_prefix_filter(spark):
     plan = _plan(df)
     assert "StringStartsWith(source_file,data/2022/)" in plan
     assert {r.folder_year for r in df.collect()} == {2022}
+
+
+def test_month_rebuild_pushes_date_prefix(spark):
+    from contrail.functions.expressions import parse_iso_date
+    from contrail.sources import tables
+
+    d = parse_iso_date("FlightDate")
+    rows = tables.flight_records(spark, scale_dir("sf0.01")).where(
+        F.col("FlightDate").startswith("2022-03-") & (F.year(d) == 2022) & (F.month(d) == 3)
+    )
+    assert "StringStartsWith(FlightDate,2022-03-)" in _plan(rows)
