@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from contrail.functions.expressions import percentage, route_key
 from contrail.operators.gold import K_COLUMNS, departed_on_time, on_time, operated, operated_mean
 from contrail.operators.layers import airport_lookup
-from contrail.session import MAX_BROADCAST_ROWS
+from contrail.session import MAX_BROADCAST_ROWS, bounded_broadcast
 
 
 def _n():
@@ -247,7 +247,7 @@ def origin_join_coverage(bronze: DataFrame, us_airports: DataFrame, max_rows: in
     """Rows kept by left and inner joins of flights to US airports on raw
     ``Origin``, the unmatched rows and the distinct unmatched codes."""
     lookup = airport_lookup(us_airports).select(F.col("iata")).distinct()
-    side = F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+    side = bounded_broadcast(lookup, max_rows)
     joined = bronze.select("Origin").join(side, F.col("Origin") == side["iata"], "left")
     matched = F.col("iata").isNotNull()
     return joined.agg(

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.expressions import parse_iso_date
-from contrail.session import MAX_BROADCAST_ROWS
+from contrail.session import bounded_broadcast
 
 # Prior weight, in flights, given to the overall late rate when smoothing.
 SMOOTHING = 50.0
@@ -93,7 +93,7 @@ def _encode(df: DataFrame, encodings: dict[str, tuple[DataFrame, DataFrame]], pr
     for name, keys in FEATURE_KEYS.items():
         oof, full = encodings[name]
         side = oof if in_sample else full
-        side = F.broadcast(side) if side.count() <= MAX_BROADCAST_ROWS else side
+        side = bounded_broadcast(side)
         out = out.join(side, [*keys, "fold"] if in_sample else keys, "left")
     return out.select(
         "label",
