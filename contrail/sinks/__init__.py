@@ -3,9 +3,10 @@
 Tables are plain Parquet. A table is replaced by writing a complete new
 snapshot folder and only then pointing the catalog name at it, so a run that
 stops midway leaves the previous snapshot in place and readers never see a
-half-written table. Old snapshots are left for the storage lifecycle policy
-to expire; this library never deletes folders it did not create in the same
-call.
+half-written table. Partitions are replaced the same way, one catalog
+partition at a time. Nothing is ever overwritten or deleted: every write goes
+to a folder that did not exist before, and old snapshots are left for the
+storage lifecycle policy to expire.
 """
 
 from __future__ import annotations
@@ -24,61 +25,80 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def overwrite_layer(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the rows at ``path``; the stored schema must not change."""
+def overwrite_layer(df: DataFrame, name: str, root: str, fmt: str = "parquet") -> str:
+    """Replace the rows of table ``name`` with a new snapshot; the stored
+    columns must not change (use :func:`overwrite_schema` for that)."""
     spark = df.sparkSession
-    try:
-        existing = spark.read.format(fmt).load(path).schema
-    except Exception:
-        existing = None
-    if existing is not None and [f.name.lower() for f in existing.fields] != [
-        f.name.lower() for f in df.schema.fields
-    ]:
-        raise ValueError(f"schema of {path} would change; use overwrite_schema to replace it")
-    df.write.format(fmt).mode("overwrite").save(path)
+    if spark.catalog.tableExists(name):
+        existing = [f.name.lower() for f in spark.table(name).schema.fields]
+        if existing != [f.name.lower() for f in df.schema.fields]:
+            raise ValueError(f"columns of {name} would change; use overwrite_schema to replace them")
+    return publish_table(df, name, root, fmt=fmt)
 
 
-def overwrite_schema(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace both the rows and the schema at ``path``."""
-    df.write.format(fmt).mode("overwrite").save(path)
+def overwrite_schema(df: DataFrame, name: str, root: str, fmt: str = "parquet") -> str:
+    """Replace both the rows and the columns of table ``name`` with a new snapshot."""
+    return publish_table(df, name, root, fmt=fmt)
 
 
 def write_partitioned(
-    df: DataFrame, path: str, by: Sequence[str] = ("year", "month"), fmt: str = "parquet",
-    mode: str = "overwrite",
+    df: DataFrame, path: str, by: Sequence[str] = ("year", "month"), fmt: str = "parquet"
 ) -> None:
-    """Write one folder per partition value, replacing the whole table.
+    """Write a new dataset at ``path`` with one folder per partition value
+    (the path must not hold data yet).
 
     The ``rebalance`` hint lets adaptive execution split a large month into
     several evenly sized write tasks instead of one task per month.
     """
-    df.hint("rebalance", *by).write.format(fmt).mode(mode).partitionBy(*by).save(path)
+    df.hint("rebalance", *by).write.format(fmt).mode("errorifexists").partitionBy(*by).save(path)
 
 
-def replace_partitions(
-    df: DataFrame, path: str, by: Sequence[str] = ("year", "month"), fmt: str = "parquet"
-) -> None:
-    """Replace only the partitions present in ``df``; others stay untouched."""
-    (
-        df.hint("rebalance", *by)
-        .write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by)
-        .save(path)
-    )
+def _partition_text(value) -> str:
+    text = str(value)
+    if value is None or not all(ch.isalnum() or ch in "-_." for ch in text):
+        raise ValueError(f"partition value {value!r} cannot be addressed by location")
+    return text
+
+
+def _partition_literal(value) -> str:
+    return str(value) if isinstance(value, (int, float)) else "'" + str(value).replace("'", "''") + "'"
+
+
+def swap_partitions(
+    df: DataFrame, name: str, root: str, by: Sequence[str], fmt: str = "parquet"
+) -> str:
+    """Replace the partitions of table ``name`` that ``df`` holds, leaving all
+    others untouched.
+
+    The rows are written to a new folder, then each affected catalog
+    partition is pointed at its new sub-folder (and added if missing). Old
+    files are not deleted; readers switch partition by partition.
+    """
+    spark = df.sparkSession
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    path = f"{root.rstrip('/')}/{name}/partitions={stamp}-{run_id()[:12]}"
+    df.hint("rebalance", *by).write.format(fmt).mode("errorifexists").partitionBy(*by).save(path)
+    touched = [tuple(r) for r in df.select(*by).distinct().collect()]
+    for values in touched:
+        spec = ", ".join(f"`{c}` = {_partition_literal(v)}" for c, v in zip(by, values))
+        sub = "/".join(f"{c}={_partition_text(v)}" for c, v in zip(by, values))
+        spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{path}/{sub}'")
+        spark.sql(f"ALTER TABLE {_quote(name)} PARTITION ({spec}) SET LOCATION '{path}/{sub}'")
+    spark.catalog.refreshTable(name)
+    return path
 
 
 def write_clustered(
     df: DataFrame, path: str, by: Sequence[str], sort_by: Sequence[str], fmt: str = "parquet"
 ) -> None:
-    """Partition by ``by`` and sort each file on ``sort_by`` so Parquet min/max
-    statistics let later filters on those columns skip row groups."""
+    """Write a new dataset partitioned by ``by`` with each file sorted on
+    ``sort_by``, so Parquet min/max statistics let later filters on those
+    columns skip row groups."""
     (
         df.hint("rebalance", *by)
         .sortWithinPartitions(*by, *sort_by)
         .write.format(fmt)
-        .mode("overwrite")
+        .mode("errorifexists")
         .partitionBy(*by)
         .save(path)
     )
@@ -95,9 +115,20 @@ def _is_partitioned(spark: SparkSession, name: str) -> bool:
     return any(c.isPartition for c in spark.catalog.listColumns(name))
 
 
+def _forget_table(spark: SparkSession, name: str) -> None:
+    """Remove a table name from the catalog without touching its files.
+    Only tables over external locations are released; a managed table's
+    files would go with its name, so it is refused."""
+    if not spark.catalog.tableExists(name):
+        return
+    if (spark.catalog.getTable(name).tableType or "").upper() == "MANAGED":
+        raise ValueError(f"{name} is a managed table; refusing to drop it and its files")
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+
+
 def point_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
     """Make catalog table ``name`` read the files at ``path``."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    _forget_table(spark, name)
     register_external_table(spark, name, path, fmt)
 
 
@@ -154,14 +185,14 @@ LANDED_CSV_WRITE_OPTIONS = {
 def land_by_period(
     df: DataFrame, root: str, year_col: str = "land_year", month_col: str = "land_month"
 ) -> None:
-    """File rows as headed CSV under ``year/month`` folders of ``root``.
+    """File rows as headed CSV under ``year/month`` folders of a new folder ``root``.
 
     Each row is routed by its own period columns; ``partitionBy`` removes them
     from the files, so the files keep exactly the flight columns in order.
     """
     (
         df.hint("rebalance", year_col, month_col)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .options(**LANDED_CSV_WRITE_OPTIONS)
         .partitionBy(year_col, month_col)
         .csv(root)
@@ -188,27 +219,35 @@ def insert_select(df: DataFrame, table: str) -> None:
     df.write.insertInto(table)
 
 
-def create_table_as(df: DataFrame, name: str, temporary: bool = False) -> None:
-    """Create or replace a table, or a cached temporary view, from a query."""
+def create_table_as(df: DataFrame, name: str, root: str | None = None, temporary: bool = False) -> None:
+    """Create or replace a table (a new snapshot under ``root``), or a cached
+    temporary view, from a query."""
     if temporary:
         df.createOrReplaceTempView(name)
         df.sparkSession.catalog.cacheTable(name)
     else:
-        df.write.mode("overwrite").saveAsTable(name)
+        from contrail.session import output_root
 
+        publish_table(df, name, output_root(df.sparkSession, root))
 
-def create_typed_table(spark: SparkSession, name: str, schema: T.StructType, path: str | None = None) -> None:
-    """Create or replace an empty Parquet table with the given columns."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+
+def create_typed_table(spark: SparkSession, name: str, schema: T.StructType, root: str) -> str:
+    """Create or replace an empty Parquet table with the given columns, over a
+    new folder under ``root``. Returns the table's location."""
+    _forget_table(spark, name)
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    path = f"{root.rstrip('/')}/{name}/snapshot={stamp}-{run_id()[:12]}"
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    location = f" LOCATION '{path}'" if path else ""
-    spark.sql(f"CREATE TABLE {_quote(name)} ({cols}) USING parquet{location}")
+    spark.sql(f"CREATE TABLE {_quote(name)} ({cols}) USING parquet LOCATION '{path}'")
+    return path
 
 
 def use_namespace(spark: SparkSession, name: str, replace: bool = False) -> None:
-    """Create (or recreate) a database and make it current."""
+    """Create a database if needed and make it current. With ``replace`` an
+    existing database is dropped first, which Spark allows only when it is
+    empty, so no table and no file is ever removed by it."""
     if replace:
-        spark.sql(f"DROP DATABASE IF EXISTS {_quote(name)} CASCADE")
+        spark.sql(f"DROP DATABASE IF EXISTS {_quote(name)} RESTRICT")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)}")
     spark.catalog.setCurrentDatabase(name)
 

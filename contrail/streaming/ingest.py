@@ -19,8 +19,7 @@ from contrail.functions.expressions import parse_iso_date, upper_code
 from contrail.operators.dedup import latest_per_key
 from contrail.operators.layers import bronze_flights
 from contrail.schemas import FLIGHT_KEY, PARTITION_COLUMNS
-from contrail.session import cut_lineage
-from contrail.sinks import publish_table
+from contrail.sinks import publish_table, swap_partitions
 
 
 def read_landed_stream(
@@ -180,42 +179,37 @@ def _merge_period() -> "F.Column":
 
 def merge_latest(
     batch: DataFrame,
-    target_path: str,
+    table: str,
+    root: str,
     key: Sequence[str] = FLIGHT_KEY,
     preference: Sequence[str] = ("source_file", "ArrDelay"),
     payload: Sequence[str] = ("ArrDelayMinutes", "Cancelled"),
 ) -> None:
-    """Upsert a batch into the deduplicated table at ``target_path``.
+    """Upsert a batch into the deduplicated table ``table``.
 
-    Only the flight months present in the batch are read and rewritten
-    (dynamic partition overwrite), so the cost of a merge follows the batch,
-    not the table. The merged months are checkpointed before the overwrite
-    because a path cannot be rewritten while it is being read.
+    Only the flight months present in the batch are read, merged and
+    written (to a new folder, then swapped in partition by partition), so
+    the cost of a merge follows the batch, not the table, and nothing is
+    overwritten in place.
     """
     spark = batch.sparkSession
     cols = [*key, *preference, *payload]
     incoming = batch.select(*cols).withColumn(MERGE_PERIOD, _merge_period())
+    if not spark.catalog.tableExists(table):
+        merged = latest_per_key(incoming, [*key, MERGE_PERIOD], preference, payload)
+        publish_table(merged, table, root, [MERGE_PERIOD])
+        return
     periods = [r[0] for r in incoming.select(MERGE_PERIOD).distinct().collect()]
-    try:
-        existing = spark.read.parquet(target_path).where(F.col(MERGE_PERIOD).isin(periods)).select(*cols, MERGE_PERIOD)
-        combined = existing.unionByName(incoming)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-        combined = incoming
-    merged = cut_lineage(latest_per_key(combined, [*key, MERGE_PERIOD], preference, payload))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MERGE_PERIOD)
-        .parquet(target_path)
-    )
+    existing = spark.table(table).where(F.col(MERGE_PERIOD).isin(periods)).select(*cols, MERGE_PERIOD)
+    merged = latest_per_key(existing.unionByName(incoming), [*key, MERGE_PERIOD], preference, payload)
+    swap_partitions(merged, table, root, [MERGE_PERIOD])
 
 
 def upsert_stream(
     spark: SparkSession,
     src: str,
-    target_path: str,
+    table: str,
+    root: str,
     schema: T.StructType,
     checkpoint: str,
     available_now: bool = True,
@@ -226,11 +220,11 @@ def upsert_stream(
     after a failure gives the same table, so the merge is idempotent."""
     stream = read_landed_stream(spark, src, schema, max_files=max_files)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, _id: merge_latest(batch, target_path)
+        lambda batch, _id: merge_latest(batch, table, root)
     )
     return _trigger(writer, available_now, None).start()
 
 
-def read_merged(spark: SparkSession, target_path: str) -> DataFrame:
+def read_merged(spark: SparkSession, table: str) -> DataFrame:
     """The deduplicated table without its internal period column."""
-    return spark.read.parquet(target_path).drop(MERGE_PERIOD)
+    return spark.table(table).drop(MERGE_PERIOD)

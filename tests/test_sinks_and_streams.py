@@ -25,15 +25,17 @@ def test_publish_keeps_old_snapshot_until_switch(spark, scratch):
     assert sinks.table_location(spark, "publish_probe").endswith(second.split("/")[-1])
 
 
-def test_replace_partitions_touches_only_present_months(spark, scratch):
-    path = f"{scratch}/months"
+def test_swap_partitions_touches_only_present_months(spark, scratch):
+    root = f"{scratch}/months"
     df = spark.createDataFrame([(1, 2021, 1), (2, 2021, 2), (3, 2021, 3)], "v int, year int, month int")
-    sinks.write_partitioned(df, path)
-    before = {p: os.path.getmtime(os.path.join(path, p)) for p in ("year=2021/month=1", "year=2021/month=3")}
-    sinks.replace_partitions(spark.createDataFrame([(20, 2021, 2)], "v int, year int, month int"), path)
-    after = {p: os.path.getmtime(os.path.join(path, p)) for p in before}
+    first = sinks.publish_table(df, "months_probe", root, ["year", "month"])
+    files_before = sorted(os.listdir(os.path.join(first, "year=2021/month=2")))
+    before = {p: os.path.getmtime(os.path.join(first, p)) for p in ("year=2021/month=1", "year=2021/month=3")}
+    sinks.swap_partitions(spark.createDataFrame([(20, 2021, 2), (40, 2021, 4)], "v int, year int, month int"), "months_probe", root, ["year", "month"])
+    after = {p: os.path.getmtime(os.path.join(first, p)) for p in before}
     assert before == after
-    assert sorted(r.v for r in spark.read.parquet(path).collect()) == [1, 3, 20]
+    assert sorted(os.listdir(os.path.join(first, "year=2021/month=2"))) == files_before
+    assert sorted(r.v for r in spark.table("months_probe").collect()) == [1, 3, 20, 40]
 
 
 def test_load_by_name_matches_any_case(spark, scratch):
@@ -41,6 +43,7 @@ def test_load_by_name_matches_any_case(spark, scratch):
 
     schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType()), T.StructField("c", T.DoubleType())])
     sinks.create_typed_table(spark, "by_name_probe", schema, f"{scratch}/by_name_probe")
+    assert spark.table("by_name_probe").count() == 0
     src = spark.createDataFrame([(1.5, "x", 7)], "C double, B string, EXTRA int").withColumnRenamed("EXTRA", "extra")
     sinks.load_by_name(src, "by_name_probe")
     out = spark.table("by_name_probe")
@@ -92,7 +95,7 @@ def test_auto_ingest_loads_each_file_once(spark, scratch):
 
 
 def test_upsert_merge_keeps_latest_version(spark, scratch):
-    target = f"{scratch}/merge_probe"
+    root = f"{scratch}/merge_probe"
     names = FLIGHT_RECORD_SCHEMA.fieldNames()
 
     def flight(src, arr):
@@ -101,10 +104,9 @@ def test_upsert_merge_keeps_latest_version(spark, scratch):
                    Origin="X", Dest="Y", source_file=src, ArrDelay=arr, ArrDelayMinutes=arr, Cancelled=0.0)
         return tuple(rec[n] for n in names)
 
-    ingest.merge_latest(spark.createDataFrame([flight("data/2021/05/a.csv", 5.0)], FLIGHT_RECORD_SCHEMA), target)
-    ingest.merge_latest(
-        spark.createDataFrame([flight("data/2021/06/b.csv", None), flight("data/2021/06/b.csv", 9.0)], FLIGHT_RECORD_SCHEMA),
-        target,
-    )
-    rows = ingest.read_merged(spark, target).collect()
+    ingest.merge_latest(spark.createDataFrame([flight("data/2021/05/a.csv", 5.0)], FLIGHT_RECORD_SCHEMA), "merge_probe", root)
+    later = spark.createDataFrame([flight("data/2021/06/b.csv", None), flight("data/2021/06/b.csv", 9.0)], FLIGHT_RECORD_SCHEMA)
+    ingest.merge_latest(later, "merge_probe", root)
+    ingest.merge_latest(later, "merge_probe", root)
+    rows = ingest.read_merged(spark, "merge_probe").collect()
     assert len(rows) == 1 and rows[0].source_file == "data/2021/06/b.csv" and rows[0].ArrDelay == 9.0
