@@ -81,7 +81,9 @@ def _encodings(train: DataFrame, prior: float) -> dict[str, DataFrame]:
             ((F.col("ts") - F.col("s") + F.lit(SMOOTHING * prior)) / (F.col("tn") - F.col("n") + F.lit(SMOOTHING))).alias(f"te_{name}"),
         )
         full = totals.select(*keys, _rate("ts", "tn", prior).alias(f"te_{name}"))
-        out[name] = (oof, full)
+        # Small (one row per key and fold); kept so the size check and the
+        # broadcast use one computation. Lost blocks are recomputed.
+        out[name] = (oof.cache(), full.cache())
     return out
 
 
