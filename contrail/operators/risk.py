@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.expressions import parse_iso_date
-from contrail.session import bounded_broadcast
+from contrail.session import MAX_BROADCAST_ROWS
 
 # Prior weight, in flights, given to the overall late rate when smoothing.
 SMOOTHING = 50.0
@@ -67,13 +67,28 @@ def _logit(c):
     return F.log(c / (1 - c))
 
 
-def _encodings(train: DataFrame, prior: float) -> dict[str, DataFrame]:
+def _encodings(train: DataFrame, prior: float) -> tuple[dict[str, tuple[DataFrame, DataFrame]], bool]:
     """Per feature: smoothed late rate per key over all training rows
-    (``te``) and, per fold, over the other folds only (``oof``), so the
-    model is fitted on encodings that did not see the row's own label."""
+    (``full``) and, per fold, over the other folds only (``oof``), so the
+    model is fitted on encodings that did not see the row's own label.
+
+    Every feature's per-fold counts come from one grouping-sets aggregate,
+    so the training rows are read once whatever the number of features.
+    Every encoding is a slice of that aggregate, so one count of it bounds
+    them all; the flag returned says whether they may be broadcast.
+    """
+    columns = sorted({k for keys in FEATURE_KEYS.values() for k in keys}) + ["fold"]
+    sets = [[*keys, "fold"] for keys in FEATURE_KEYS.values()]
+    stats = (
+        train.groupingSets(sets, *columns)
+        .agg(F.sum("label").alias("s"), F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
+        .cache()
+    )
     out = {}
     for name, keys in FEATURE_KEYS.items():
-        per_fold = train.groupBy(*keys, "fold").agg(F.sum("label").alias("s"), F.count(F.lit(1)).alias("n"))
+        in_set = set(keys) | {"fold"}
+        gid = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in in_set)
+        per_fold = stats.where(F.col("gid") == gid).select(*keys, "fold", "s", "n")
         totals = per_fold.groupBy(*keys).agg(F.sum("s").alias("ts"), F.sum("n").alias("tn"))
         oof = per_fold.join(totals, keys).select(
             *keys,
@@ -81,21 +96,21 @@ def _encodings(train: DataFrame, prior: float) -> dict[str, DataFrame]:
             ((F.col("ts") - F.col("s") + F.lit(SMOOTHING * prior)) / (F.col("tn") - F.col("n") + F.lit(SMOOTHING))).alias(f"te_{name}"),
         )
         full = totals.select(*keys, _rate("ts", "tn", prior).alias(f"te_{name}"))
-        # Small (one row per key and fold); kept so the size check and the
-        # broadcast use one computation. Lost blocks are recomputed.
-        out[name] = (oof.cache(), full.cache())
-    return out
+        out[name] = (oof, full)
+    return out, stats.count() <= MAX_BROADCAST_ROWS
 
 
-def _encode(df: DataFrame, encodings: dict[str, tuple[DataFrame, DataFrame]], prior: float, in_sample: bool) -> DataFrame:
+def _encode(
+    df: DataFrame, encodings: dict[str, tuple[DataFrame, DataFrame]], prior: float, in_sample: bool, small: bool
+) -> DataFrame:
     """Join each encoding onto the flights. Encodings have one row per key
-    (and fold), bounded by the key's domain (carriers x 24 hours at most),
-    so they are broadcast after a size check and flights never shuffle."""
+    (and fold); when their checked size allows, they are broadcast and the
+    flights never shuffle."""
     out = df
     for name, keys in FEATURE_KEYS.items():
         oof, full = encodings[name]
         side = oof if in_sample else full
-        side = bounded_broadcast(side)
+        side = F.broadcast(side) if small else side
         out = out.join(side, [*keys, "fold"] if in_sample else keys, "left")
     return out.select(
         "label",
@@ -103,7 +118,7 @@ def _encode(df: DataFrame, encodings: dict[str, tuple[DataFrame, DataFrame]], pr
     )
 
 
-def delay_risk_model(raw: DataFrame, cutoff: _dt.date | str = "2022-07-01") -> DataFrame:
+def delay_risk_model(raw: DataFrame, cutoff: _dt.date | str = "2022-07-01", max_iter: int = 20) -> DataFrame:
     """Fit on flights before ``cutoff``, score flights on or after it; one
     row with the training and test counts and the test AUC."""
     from pyspark.ml.classification import LogisticRegression
@@ -119,11 +134,11 @@ def delay_risk_model(raw: DataFrame, cutoff: _dt.date | str = "2022-07-01") -> D
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("p")).first()
     test_rows = test.count()
     prior = min(max(float(stats["p"] or 0.5), 1e-6), 1 - 1e-6)
-    enc = _encodings(train, prior)
+    enc, small = _encodings(train, prior)
     assembler = VectorAssembler(inputCols=[f"x_{n}" for n in FEATURE_KEYS], outputCol="features")
-    train_x = assembler.transform(_encode(train, enc, prior, in_sample=True))
-    test_x = assembler.transform(_encode(test.withColumn("fold", F.lit(-1)), enc, prior, in_sample=False))
-    model = LogisticRegression(maxIter=50, regParam=0.001).fit(train_x)
+    train_x = assembler.transform(_encode(train, enc, prior, in_sample=True, small=small))
+    test_x = assembler.transform(_encode(test.withColumn("fold", F.lit(-1)), enc, prior, in_sample=False, small=small))
+    model = LogisticRegression(maxIter=max_iter, regParam=0.001).fit(train_x)
     auc = None
     if test_rows:
         auc = BinaryClassificationEvaluator(rawPredictionCol="probability", metricName="areaUnderROC").evaluate(
