@@ -65,11 +65,15 @@ def test_landed_csv_reads_back_exactly(spark, scratch):
 
     raw = spark.read.parquet(os.path.join(scale_dir("sf0.01"), "flight_records.parquet")).select(*FLIGHT_COLUMNS)
     # Made-up edge values: empty text, padded text, quotes and commas, non-ASCII.
-    odd = spark.createDataFrame(
-        [("", " N1 A ", 'say "hi", ok', "Zoë, ÅK")], "FlightDate string, Tail_Number string, OriginCityName string, DestCityName string"
+    odd = raw.limit(1).withColumns(
+        {
+            "FlightDate": F.lit(""),
+            "Tail_Number": F.lit(" N1 A "),
+            "OriginCityName": F.lit('say "hi", ok'),
+            "DestCityName": F.lit("Zoë, ÅK"),
+        }
     )
-    filler = raw.limit(1).drop("FlightDate", "Tail_Number", "OriginCityName", "DestCityName")
-    rows = raw.unionByName(odd.crossJoin(filler)).withColumns({"land_year": F.lit(2021), "land_month": F.lit("01")})
+    rows = raw.unionByName(odd).withColumns({"land_year": F.lit(2021), "land_month": F.lit("01")})
     target = f"{scratch}/landed_exact"
     sinks.land_by_period(rows, target)
     back = read_landed_csv(spark, target, landing_jobs.LANDED_PERIOD_SCHEMA).select(*FLIGHT_COLUMNS)
