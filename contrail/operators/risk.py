@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,9 +137,20 @@ def delay_risk_model(raw: DataFrame, cutoff: _dt.date | str = "2022-07-01", max_
     prior = min(max(float(stats["p"] or 0.5), 1e-6), 1 - 1e-6)
     enc, small = _encodings(train, prior)
     assembler = VectorAssembler(inputCols=[f"x_{n}" for n in FEATURE_KEYS], outputCol="features")
-    train_x = assembler.transform(_encode(train, enc, prior, in_sample=True, small=small))
+    # The fit makes several passes over its input; keep the narrow feature
+    # table (label and eight numbers per flight) instead of recomputing its
+    # joins each pass. It spills to disk when memory is short and is rebuilt
+    # from lineage if an executor is lost.
+    train_x = (
+        assembler.transform(_encode(train, enc, prior, in_sample=True, small=small))
+        .select("label", "features")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     test_x = assembler.transform(_encode(test.withColumn("fold", F.lit(-1)), enc, prior, in_sample=False, small=small))
-    model = LogisticRegression(maxIter=max_iter, regParam=0.001).fit(train_x)
+    try:
+        model = LogisticRegression(maxIter=max_iter, regParam=0.001).fit(train_x)
+    finally:
+        train_x.unpersist()
     auc = None
     if test_rows:
         auc = BinaryClassificationEvaluator(rawPredictionCol="probability", metricName="areaUnderROC").evaluate(
