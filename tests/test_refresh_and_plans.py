@@ -79,3 +79,18 @@ def test_month_rebuild_pushes_date_prefix(spark):
         F.col("FlightDate").startswith("2022-03-") & (F.year(d) == 2022) & (F.month(d) == 3)
     )
     assert "StringStartsWith(FlightDate,2022-03-)" in _plan(rows)
+
+
+def test_schema_report_counts_and_types(spark):
+    from contrail.plans.dimension_jobs import schema_report_job
+
+    rows = schema_report_job(spark, scale_dir("sf0.001")).collect()
+    by_table = {}
+    for r in rows:
+        by_table.setdefault(r.table_name, []).append(r)
+    assert {t: len(v) for t, v in by_table.items()} == {"bronze": 45, "silver": 68}
+    for cols in by_table.values():
+        ordered = sorted(cols, key=lambda r: r.position)
+        assert [r.position for r in ordered] == list(range(1, len(ordered) + 1))
+        assert [r.column_name for r in ordered[-2:]] == ["year", "month"]
+    assert {r.data_type for r in rows} <= {"int", "bigint", "double", "string", "date", "boolean"}
