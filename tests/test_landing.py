@@ -57,3 +57,20 @@ def test_reloaded_files(spark):
     flights = spark.createDataFrame([("data/2022/01/a.csv",), ("data/2022/01/a.csv",), ("data/2022/01/c.csv",)], "source_file string")
     got = {r.path: (r.arrivals, r.size_changed, r.flight_rows) for r in landing.reloaded_files(log, flights).collect()}
     assert got == {"data/2022/01/a.csv": (2, False, 2), "data/2022/01/b.csv": (2, True, 0)}
+
+
+def test_file_listing_and_archive_todo(spark, scratch):
+    import os
+
+    root = os.path.join(scratch, "landing_area")
+    for rel, size in (("data/2022/01/a.csv", 7), ("archive/ontime_2022_01_b1.zip", 3), ("archive/ontime_2022_02_b1.zip", 4)):
+        path = os.path.join(root, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(b"x" * size)
+    listing = landing.file_manifest(spark, root)
+    sizes = {r.path.split("landing_area/")[1]: r.length for r in listing.collect()}
+    assert sizes == {"data/2022/01/a.csv": 7, "archive/ontime_2022_01_b1.zip": 3, "archive/ontime_2022_02_b1.zip": 4}
+    relative = listing.selectExpr("regexp_extract(path, 'landing_area/(.*)$', 1) AS path", "length")
+    todo = landing.pending_archives(relative, relative.where("path LIKE 'data/%'"))
+    assert [r.path for r in todo.collect()] == ["archive/ontime_2022_02_b1.zip"]
