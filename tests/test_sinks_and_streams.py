@@ -114,3 +114,21 @@ def test_upsert_merge_keeps_latest_version(spark, scratch):
     ingest.merge_latest(later, "merge_probe", root)
     rows = ingest.read_merged(spark, "merge_probe").collect()
     assert len(rows) == 1 and rows[0].source_file == "data/2021/06/b.csv" and rows[0].ArrDelay == 9.0
+
+
+def test_catalog_helpers(spark, scratch):
+    df = spark.range(3).withColumnRenamed("id", "n")
+    sinks.register_view(df, "cached_probe", cache=True)
+    assert spark.catalog.isCached("cached_probe")
+    # A view alone caches nothing (the cache is keyed by plan, so use another frame).
+    sinks.register_view(spark.range(5), "plain_probe")
+    assert not spark.catalog.isCached("plain_probe")
+    sinks.create_table_as(df, "ctas_probe", root=f"{scratch}/ctas")
+    assert spark.table("ctas_probe").count() == 3
+    assert [r.tableName for r in sinks.find_tables(spark, "ctas_pr*").collect()] == ["ctas_probe"]
+    described = [tuple(r) for r in sinks.describe_schema(spark.table("ctas_probe")).collect()]
+    assert described == [(1, "n", "bigint")]
+    current = spark.catalog.currentDatabase()
+    sinks.use_namespace(spark, "contrail_probe_db")
+    assert spark.catalog.currentDatabase() == "contrail_probe_db"
+    spark.catalog.setCurrentDatabase(current)
