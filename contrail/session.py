@@ -13,23 +13,13 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder used to cut lineage with ``DataFrame.checkpoint``.
+def shared_folder(spark: SparkSession) -> str:
+    """Folder for intermediate tables, reachable by every executor.
 
-    Taken from the session's ``spark.checkpoint.dir``. A cluster must name a
-    folder every executor can reach, so there is deliberately no local default.
+    The session's ``spark.checkpoint.dir`` when a cluster names one, otherwise
+    the warehouse folder.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    return (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def output_root(spark: SparkSession, root: str | None = None) -> str:
@@ -61,18 +51,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably and return a frame that reads it back.
+    """Write ``df`` to the shared folder and return a frame that reads it back.
 
-    Uses ``DataFrame.checkpoint`` into the session's ``spark.checkpoint.dir``
-    when one is configured; otherwise writes a Parquet table under the
-    warehouse folder. Either way the data survives the loss of an executor,
-    unlike a local checkpoint.
+    What follows starts from the written table, so neither a long plan nor the
+    loss of an executor makes earlier steps run again. Parquet keeps columns
+    prunable and takes less room than a checkpoint of whole rows.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
-        checkpoint_dir(spark)
-        return df.checkpoint(eager=True)
-    path = f"{output_root(spark)}/_lineage/{run_id()}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
+    path = f"{shared_folder(spark)}/contrail/{run_id()}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
