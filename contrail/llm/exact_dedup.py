@@ -136,8 +136,11 @@ def duplicate_groups(docs: DataFrame, block_chars: int = BLOCK_CHARS, digest=F.x
         .join(names, "row", "left")
         .fillna({"depth": -1, "name": 0})  # texts without a block are all empty
     )
-    groups = named.groupBy("depth", "name").agg(
-        F.max(F.struct("row_key.doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")
+    # Written first, so the join below reads both sides plainly and Spark can split a large group.
+    groups = cut_lineage(
+        named.groupBy("depth", "name").agg(
+            F.max(F.struct("row_key.doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")
+        )
     )
     return named.join(groups, ["depth", "name"]).select(
         "row_key.doc_id",
