@@ -152,7 +152,10 @@ def add_score(docs: DataFrame, model: ToxicityModel, name: str = "score") -> Dat
         .setProbabilityCol(own["chance"]).setPredictionCol(own["class"])
     )
     calibration = model.calibration.copy().setFeaturesCol(own["chance"]).setPredictionCol(own["level"])
-    judged = trees.transform(docs.withColumn(own["features"], array_to_vector(features(F.col("text"), model.stems))))
+    # Exploding one element gives a column that is computed once, however often
+    # later expressions and filters use it.
+    values = docs.withColumn(own["features"], F.explode(F.array(features(F.col("text"), model.stems))))
+    judged = trees.transform(values.withColumn(own["features"], array_to_vector(own["features"])))
     judged = calibration.transform(judged.withColumn(own["chance"], vector_to_array(own["chance"])[1]))
     # Calibration has steps; a trace of the trees' own output keeps the order within a step.
     score = 0.999 * F.col(own["level"]) + 0.001 * F.col(own["chance"])
