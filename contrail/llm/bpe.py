@@ -15,6 +15,7 @@ shuffle of all texts to save the encoding of a few.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 from array import array
@@ -30,7 +31,8 @@ from contrail.sources.tables import read_table
 
 WINDOW = 16  # bytes the rolling hash looks at; a power of two
 CHUNK_MASK = np.uint32(1023)  # a cut about every 1024 bytes
-STORED_TOKENS = 8_000_000  # per task, four bytes each
+STORED_TOKENS = 4_000_000  # per task, four bytes each
+ROWS_AT_ONCE = 256
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -114,28 +116,39 @@ def safe_edges(data: bytes) -> np.ndarray:
 
 
 def tokenizer_functions(spark: SparkSession, tokenizer_file: str) -> tuple[Callable, Callable]:
-    """``encode(text column)`` to an array of ids and ``decode(ids column)`` back to text.
+    """``encode(text column)`` and ``decode(ids column)`` for DataFrames.
 
-    The file is read here once and sent to the executors; it is a vocabulary of
-    fixed size. A NULL text is encoded as empty."""
+    ``encode`` gives a struct of the ``ids`` and the ``decoded_sha256`` of the
+    text they decode to, so an encoding is checked where it is made. A NULL text
+    is encoded as empty. The file is read here once and sent to the executors;
+    it is a vocabulary of fixed size."""
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, decoded_sha256 string")
+    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokenizer = Tokenizer(definition.value)
-        for batch in texts:
-            yield pd.Series([np.frombuffer(tokenizer.encode(t or ""), np.int32) for t in batch], dtype=object)
+        for part in slices(texts):
+            ids = [tokenizer.encode(t or "") for t in part]
+            decoded = [hashlib.sha256(tokenizer.decode(i).encode()).hexdigest() for i in ids]
+            yield pd.DataFrame({"ids": [np.frombuffer(i, np.int32) for i in ids], "decoded_sha256": decoded})
 
     @F.pandas_udf("string")
     def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = Tokenizer(definition.value)
-        for batch in ids:
-            yield pd.Series([tokenizer.decode(i.tolist()) for i in batch], dtype=object)
+        for part in slices(ids):
+            yield pd.Series([tokenizer.decode(i.tolist()) for i in part], dtype=object)
 
     return encode, decode
 
 
+def slices(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The same rows in small batches, so that few results are held at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.iloc[start : start + ROWS_AT_ONCE]
+
+
 def ids_digest(ids: Column) -> Column:
     """SHA-256 of the decimal ids joined by commas."""
     return F.sha2(F.array_join(ids.cast("array<string>"), ","), 256)
@@ -147,13 +160,13 @@ def encoding_report(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     NULL and empty texts have no tokens, repeated rows each give a row, other
     columns are not read, and an empty table gives an empty result."""
-    encode, decode = tokenizer_functions(docs.sparkSession, tokenizer_file)
-    return docs.select("doc_id", encode("text").alias("ids")).select(
+    encode, _ = tokenizer_functions(docs.sparkSession, tokenizer_file)
+    return docs.select("doc_id", encode("text").alias("encoded")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest(F.col("ids")).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
-        "ids",
+        F.size("encoded.ids").cast("long").alias("n_tokens"),
+        ids_digest(F.col("encoded.ids")).alias("ids_sha256"),
+        "encoded.decoded_sha256",
+        "encoded.ids",
     )
 
 

@@ -7,8 +7,9 @@ import random
 
 import pytest
 import tokenizers
+from pyspark.sql import functions as F
 
-from contrail.llm.bpe import Tokenizer, chunk_cuts, default_tokenizer, encoding_report
+from contrail.llm.bpe import Tokenizer, chunk_cuts, default_tokenizer, encoding_report, tokenizer_functions
 
 rng = random.Random(2)
 PARTS = ["word", " Wort", "é", " ñ", "\n", "  ", "\t", "'s", "'ll", " 123", "!?", " ", " ", "日本", "🙂", "<|endoftext|>", "<|endof", "\0", "á", "\x1f "]
@@ -49,11 +50,14 @@ def test_shared_passages_share_chunks():
     assert len(tokenizer._chunks) <= before + 2
 
 
-def test_report(make_documents, whole):
+def test_report(spark, make_documents, whole):
     rows = [(i, t, "a") for i, t in enumerate(TEXTS[:20])] + [(3, None, None), (None, "x", "a"), (3, None, None)]
     got = sorted(map(tuple, encoding_report(make_documents(rows), default_tokenizer()).drop("ids").collect()), key=str)
     sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
     ids = [whole.encode(t or "", add_special_tokens=False).ids for _, t, _ in rows]
     expected = [(r[0], len(i), sha(",".join(map(str, i))), sha(r[1] or "")) for r, i in zip(rows, ids)]
     assert got == sorted(expected, key=str)
+    encode, decode = tokenizer_functions(spark, default_tokenizer())
+    docs = make_documents(rows)
+    assert docs.where(F.coalesce("text", F.lit("")) != decode(encode("text").ids)).count() == 0
     assert encoding_report(make_documents([]), default_tokenizer()).count() == 0
