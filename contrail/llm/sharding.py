@@ -138,10 +138,11 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def shard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard and slot of every document, with its size and a checksum of its text."""
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    return shard_documents(read_table(spark, tables_dir, "documents")).select(
+    docs = read_table(spark, tables_dir, "documents").withColumns({"size": document_size(), "text_crc32": checksum})
+    return shard_documents(docs).select(
         "doc_id",
-        document_size().alias("size"),
-        checksum.alias("text_crc32"),
+        "size",
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
