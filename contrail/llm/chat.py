@@ -159,7 +159,10 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     an empty table gives an empty result.
     """
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    return turns.groupBy("conv_id").agg(ordered.alias("turns")).select("conv_id", F.pandas_udf(_format, FORMATTED)("turns").alias("f")).select("conv_id", "f.*")
+    return turns.groupBy("conv_id").agg(ordered.alias("turns")).select(
+        # Expanded as rows, so that every conversation is formatted once whatever is read of it.
+        "conv_id", F.inline(F.array(F.pandas_udf(_format, FORMATTED)("turns")))
+    )
 
 
 def format_report(turns: DataFrame) -> DataFrame:
