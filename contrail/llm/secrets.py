@@ -29,6 +29,8 @@ RANDOM = f"[{ALPHABET}]{{16,}}"
 # Natural logarithm of how many times likelier a string must be under the random model.
 EVIDENCE = 15.0
 TRAINING_DOCUMENTS = 1000
+# Weight of overall frequencies against those after one character, in observations.
+BACKED_OFF = 20
 SPANS = "array<struct<start:int,place:int,end:int,kind:string>>"
 
 
@@ -84,14 +86,23 @@ def train(samples: DataFrame) -> list[float]:
         .groupBy("random", "pair")
         .count()
     )
-    counts = {True: [1.0] * (n * n), False: [1.0] * (n * n)}
+    counts = {True: [0] * (n * n), False: [0] * (n * n)}
     for row in counted.collect():  # at most two for each pair of characters
-        counts[row["random"]][row["pair"]] += row["count"]
-    evidence = []
-    for a in range(n):
-        rows = {k: c[a * n : (a + 1) * n] for k, c in counts.items()}
-        evidence += [math.log(r / sum(rows[True]) / (o / sum(rows[False]))) for r, o in zip(rows[True], rows[False])]
-    return evidence
+        counts[row["random"]][row["pair"]] = row["count"]
+    random, ordinary = _chances(counts[True], n), _chances(counts[False], n)
+    return [math.log(r / o) for r, o in zip(random, ordinary)]
+
+
+def _chances(counts: list[int], n: int) -> list[float]:
+    """Chance of each character after each other one. What follows a character
+    that was rarely seen is taken from how common characters are overall."""
+    common = [1 + sum(counts[b::n]) for b in range(n)]
+    total = sum(common)
+    return [
+        (counts[a * n + b] + BACKED_OFF * common[b] / total) / (sum(counts[a * n : a * n + n]) + BACKED_OFF)
+        for a in range(n)
+        for b in range(n)
+    ]
 
 
 def labelled_samples(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
@@ -114,7 +125,8 @@ def labelled_samples(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Da
     random = F.when(writing == 0, F.substring(digest, 1, 40)).when(writing == 1, letters).otherwise(
         F.upper(F.translate(letters, "+/", ""))
     )
-    return ordinary.select("string", F.lit(False).alias("random")).unionByName(
+    in_capitals = ordinary.select(F.upper("string").alias("string"))  # as constants are written
+    return ordinary.unionByName(in_capitals).select("string", F.lit(False).alias("random")).unionByName(
         ordinary.select(random.alias("string"), F.lit(True).alias("random"))
     )
 
