@@ -1,59 +1 @@
-"""Reusable column expressions: dates, clock times, codes, labels and math."""
-
-from contrail.functions.expressions import (
-    AIRLINE_NAMES,
-    CANCELLATION_REASONS,
-    add_days,
-    airline_name,
-    cancellation_reason,
-    clock_minutes,
-    clock_minutes_raw,
-    delay_bucket,
-    effective_date,
-    flight_number_extract,
-    format_year_month,
-    great_circle_km,
-    indicator,
-    is_true,
-    iso_weekday,
-    null_flag,
-    out_of_range_flag,
-    parse_flight_date,
-    parse_iso_date,
-    percentage,
-    route_key,
-    same_value_flag,
-    season,
-    upper_code,
-    weekend_flag,
-    year_month_label,
-)
-
-__all__ = [
-    "AIRLINE_NAMES",
-    "CANCELLATION_REASONS",
-    "add_days",
-    "airline_name",
-    "cancellation_reason",
-    "clock_minutes",
-    "clock_minutes_raw",
-    "delay_bucket",
-    "effective_date",
-    "flight_number_extract",
-    "format_year_month",
-    "great_circle_km",
-    "indicator",
-    "is_true",
-    "iso_weekday",
-    "null_flag",
-    "out_of_range_flag",
-    "parse_flight_date",
-    "parse_iso_date",
-    "percentage",
-    "route_key",
-    "same_value_flag",
-    "season",
-    "upper_code",
-    "weekend_flag",
-    "year_month_label",
-]
+"""Column expressions for flight data."""

@@ -90,13 +90,8 @@ def clock_minutes_raw(c: ColumnOrName) -> Column:
 
 
 def clock_minutes(c: ColumnOrName) -> Column:
-    """``HHMM`` to minutes after midnight with 2400 as 0; NULL stays NULL."""
-    v = _col(c).cast("int")
-    return (
-        F.when(v.isNull(), F.lit(None).cast("long"))
-        .when(v == 2400, F.lit(0).cast("long"))
-        .otherwise(F.floor(v / 100) * 60 + v % 100)
-    )
+    """``HHMM`` to minutes after midnight, where 2400 is midnight and gives 0."""
+    return clock_minutes_raw(F.when(_col(c) != 2400, _col(c)).otherwise(_col(c) - 2400).cast("int"))
 
 
 # ---------------------------------------------------------------- math
@@ -183,19 +178,18 @@ def airline_name(c: ColumnOrName) -> Column:
     return F.coalesce(F.when(c.isNotNull(), F.try_element_at(mapping, c)), F.lit(UNKNOWN_AIRLINE))
 
 
+# Whole minutes of arrival delay, first and last, of each bucket.
+DELAY_BUCKETS = {"On Time": (0, 14), "Minor Delay": (15, 44), "Major Delay": (45, 120)}
+
+
 def delay_bucket(cancelled: ColumnOrName, minutes: ColumnOrName) -> Column:
-    """Arrival-delay bucket, first match wins: Cancelled, Early (<0), On Time
-    (0-14), Minor Delay (15-44), Major Delay (45-120), Severe Delay (>120);
-    values between buckets, such as 14.5, and NULL give NULL."""
-    m = _col(minutes)
-    return (
-        F.when(_col(cancelled) == 1, F.lit("Cancelled"))
-        .when(m < 0, F.lit("Early"))
-        .when((m >= 0) & (m <= 14), F.lit("On Time"))
-        .when((m >= 15) & (m <= 44), F.lit("Minor Delay"))
-        .when((m >= 45) & (m <= 120), F.lit("Major Delay"))
-        .when(m > 120, F.lit("Severe Delay"))
-    )
+    """``Cancelled``, or the bucket of the arrival delay: ``Early`` under 0,
+    ``Severe Delay`` over the last bucket. Values between buckets, such as
+    14.5, and NULL give NULL."""
+    delay, longest = _col(minutes), max(last for _, last in DELAY_BUCKETS.values())
+    named = [F.when(delay.between(*bounds), F.lit(name)) for name, bounds in DELAY_BUCKETS.items()]
+    beyond = [F.when(delay < 0, F.lit("Early")), F.when(delay > longest, F.lit("Severe Delay"))]
+    return F.when(_col(cancelled) == 1, F.lit("Cancelled")).otherwise(F.coalesce(*named, *beyond))
 
 
 def flight_number_extract(c: ColumnOrName, positions: Iterable[int] = (1, 4, 7)) -> Column:

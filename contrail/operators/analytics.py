@@ -85,8 +85,9 @@ def day_of_week_performance(silver: DataFrame) -> DataFrame:
 def season_weekend_performance(silver: DataFrame, dates: DataFrame) -> DataFrame:
     """Punctuality by calendar season and weekend flag; flights join the
     date dimension on the date (unknown or out-of-range dates drop). The
-    calendar has one row per day, so it is broadcast."""
-    cal = F.broadcast(dates.select("full_date", "year_number", "season_weather", "weekend_flag"))
+    calendar has one row per day; it is broadcast unless a mistyped year has
+    made it very long."""
+    cal = bounded_broadcast(dates.select("full_date", "year_number", "season_weather", "weekend_flag"))
     joined = silver.join(cal, silver["FlightDate"] == cal["full_date"], "inner")
     agg = joined.groupBy("year_number", "season_weather", "weekend_flag").agg(
         _n().alias("flights"),
