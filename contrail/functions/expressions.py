@@ -102,15 +102,17 @@ def great_circle_km(
 ) -> Column:
     """Great-circle distance in km by the spherical law of cosines, to 5 places.
 
-    The cosine is clamped to [-1, 1] so identical points give 0, not NaN. The
-    clamp is a ``when`` chain because ``least``/``greatest`` skip NULLs and would
+    Identical points give exactly 0; for them the cosine is so close to 1 that
+    its last digit, which differs between machines, would count as centimetres.
+    It is also clamped to [-1, 1], so that rounding never gives NaN. The clamp is a ``when`` chain because ``least``/``greatest`` skip NULLs and would
     turn an unknown airport into a real distance.
     """
+    same = (_col(lat1) == _col(lat2)) & (_col(lon1) == _col(lon2))
     p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))
     dl = F.radians(_col(lon2)) - F.radians(_col(lon1))
     cos_angle = F.sin(p1) * F.sin(p2) + F.cos(p1) * F.cos(p2) * F.cos(dl)
     clamped = F.when(cos_angle > 1.0, F.lit(1.0)).when(cos_angle < -1.0, F.lit(-1.0)).otherwise(cos_angle)
-    return F.round(F.acos(clamped) * F.lit(EARTH_RADIUS_KM), 5)
+    return F.when(same, F.lit(0.0)).otherwise(F.round(F.acos(clamped) * F.lit(EARTH_RADIUS_KM), 5))
 
 
 def percentage(part: ColumnOrName, whole: ColumnOrName, places: int = 2) -> Column:

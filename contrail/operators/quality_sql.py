@@ -152,7 +152,7 @@ FROM c WHERE code NOT IN (SELECT iata FROM airport_lookup)
 DISTANCE_CONSISTENCY_SQL = f"""
 WITH {SILVER_CTE},
 g AS (
-  SELECT *, round(acos(CASE WHEN x > 1 THEN 1 WHEN x < -1 THEN -1 ELSE x END) * 6371.0, 5) AS km
+  SELECT *, round(acos(CASE WHEN x > 1 OR (origin_lat = dest_lat AND origin_lon = dest_lon) THEN 1 WHEN x < -1 THEN -1 ELSE x END) * 6371.0, 5) AS km
   FROM (SELECT *, sin(radians(origin_lat)) * sin(radians(dest_lat))
                   + cos(radians(origin_lat)) * cos(radians(dest_lat)) * cos(radians(dest_lon) - radians(origin_lon)) AS x
         FROM silver)
