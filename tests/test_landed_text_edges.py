@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from contrail.functions.expressions import clock_minutes, delay_bucket
 from contrail.operators.dimensions import calendar_between
 from contrail.sources.archives import archive_lines, archive_report
-from contrail.sources.csv_lines import split_fields
+from contrail.sources.csv_lines import fail_fast_outcome, malformed_counts, split_fields
 
 
 def test_quotes_inside_fields(spark):
@@ -51,3 +51,10 @@ def test_clock_times_and_buckets(spark):
     assert [tuple(r) for r in df.collect()] == [
         (0, "On Time"), (5, None), (785, "Minor Delay"), (None, None), (0, "Severe Delay"), (0, "Early"), (0, "Cancelled"),
     ]
+
+
+def test_files_with_only_a_header_are_counted(spark):
+    lines = [("a.csv", 1, '"Year"'), ("b.csv", 1, '"Year"'), ("b.csv", 2, "too,short")]
+    df = spark.createDataFrame(lines, "source_file string, line_number long, line string")
+    assert {r.source_file: (r.records, r.malformed) for r in malformed_counts(df).collect()} == {"a.csv": (0, 0), "b.csv": (1, 1)}
+    assert {r.source_file: (r.rows, r.failed) for r in fail_fast_outcome(df).collect()} == {"a.csv": (0, False), "b.csv": (None, True)}
