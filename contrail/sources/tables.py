@@ -14,6 +14,7 @@ FLIGHT_CSV_LINES = "flight_csv_lines"
 LANDED_FILES = "landed_files"
 AIRPORTS = "airports"
 AIRLINE_SNAPSHOTS = "airline_snapshots"
+FLEET_LEGS = "fleet_legs"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,3 +45,8 @@ def airports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def airline_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily airline staging extracts for the airline dimension."""
     return read_table(spark, tables_dir, AIRLINE_SNAPSHOTS)
+
+
+def fleet_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled aircraft legs with planned and actual times."""
+    return read_table(spark, tables_dir, FLEET_LEGS)

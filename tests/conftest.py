@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("flight_records", "flight_csv_lines", "landed_files", "airports", "airline_snapshots")
+TABLES = ("flight_records", "flight_csv_lines", "landed_files", "airports", "airline_snapshots", "fleet_legs")
 
 
 def data_dir() -> str:
