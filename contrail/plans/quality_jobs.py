@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from contrail.operators import quality
 from contrail.operators.layers import bronze_flights
-from contrail.schemas import PARTITION_COLUMNS
+from contrail.plans.published import publish
+from contrail.plans.refresh import raw_to_gold_refresh
 from contrail.session import output_root
 from contrail.sinks import publish_table
 from contrail.sources import tables
 
+
 def raw_flight_ingest_job(spark: SparkSession, tables_dir: str, at: _dt.datetime | None = None) -> DataFrame:
     """Landed rows with lineage: load time (``at``, default the query's
     start time, the same on every row), source file and an empty
@@ -25,9 +27,7 @@ def raw_flight_ingest_job(spark: SparkSession, tables_dir: str, at: _dt.datetime
 def bronze_flights_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Bronze over every landed row, published partitioned by year and month
     as catalog table ``bronze_flights`` and returned as read back."""
-    bronze = bronze_flights(tables.flight_records(spark, tables_dir))
-    publish_table(bronze, "bronze_flights", output_root(spark, root), PARTITION_COLUMNS)
-    return spark.table("bronze_flights")
+    return publish(bronze_flights(tables.flight_records(spark, tables_dir)), "bronze_flights", root)
 
 
 def incomplete_row_quarantine_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -90,28 +90,21 @@ def union_batches_job(spark: SparkSession, tables_dir: str, prefix: str = "data/
     return union_batches(a, b)
 
 
-def layer_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts of raw, bronze and silver and the flight totals of three
-    gold tables, each checked against the raw count.
+def layer_row_counts_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Rows of the raw input and of the bronze and silver tables written from
+    it, and the flight totals of three gold tables, each checked against the raw count."""
+    written = {r.table_name: r.rows for r in raw_to_gold_refresh(spark, tables_dir, root).collect()}
 
-    Each count reads only the columns it needs (a count of silver reads
-    the join keys, a gold total the group keys), so nothing as wide as
-    silver is cached or shuffled.
-    """
-    from contrail.operators import gold
-    from contrail.operators.layers import silver_flights, us_airports
+    def total(table: str, column: str) -> int:
+        return spark.table(table).agg(F.sum(column)).first()[0] or 0
 
-    raw = tables.flight_records(spark, tables_dir)
-    bronze = bronze_flights(raw)
-    us = us_airports(tables.airports(spark, tables_dir))
-    silver = silver_flights(bronze, us)
     counts = {
-        "raw": raw.count(),
-        "bronze": bronze.count(),
-        "silver": silver.count(),
-        "monthly_total": gold.monthly_airline_kpis(silver).agg(F.sum("total_number_of_flights")).first()[0],
-        "route_total": gold.annual_route_kpis(silver).agg(F.sum("number_of_flights")).first()[0],
-        "departure_total": gold.airport_departure_kpis(silver, us).agg(F.sum("total_departure")).first()[0],
+        "raw": tables.flight_records(spark, tables_dir).count(),
+        "bronze": written["bronze_flights"],
+        "silver": written["silver_flights"],
+        "monthly_total": total("monthly_airline_kpis", "total_number_of_flights"),
+        "route_total": total("annual_route_kpis", "number_of_flights"),
+        "departure_total": total("airport_departure_kpis", "total_departure"),
     }
-    rows = [(k, int(v or 0), int(v or 0) == counts["raw"]) for k, v in counts.items()]
+    rows = [(layer, n, n == counts["raw"]) for layer, n in counts.items()]
     return spark.createDataFrame(rows, "layer string, rows bigint, matches_raw boolean")

@@ -1,18 +1,20 @@
 """Writers and catalog helpers.
 
-Tables are plain Parquet. A table is replaced by writing a complete new
-snapshot folder and only then pointing the catalog name at it, so a run that
-stops midway leaves the previous snapshot in place and readers never see a
-half-written table. Partitions are replaced the same way, one catalog
-partition at a time. Nothing is ever overwritten or deleted: every write goes
-to a folder that did not exist before, and old snapshots are left for the
-storage lifecycle policy to expire.
+Tables are plain Parquet. The name readers use is a view of one version: a
+catalog table over a snapshot folder. A table is replaced by writing a complete
+new version and then altering the view, in one catalog operation, so a run that
+stops at any step leaves the previous version readable and nobody sees a
+half-written table. A version that replaces some partitions writes only those
+and refers to the stored folders of all others. Nothing is ever overwritten or
+deleted: every write goes to a folder that did not exist before, and old
+versions are left for the storage lifecycle policy to expire.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,39 +55,55 @@ def write_partitioned(
     df.hint("rebalance", *by).write.format(fmt).mode("errorifexists").partitionBy(*by).save(path)
 
 
-def _partition_text(value) -> str:
-    text = str(value)
-    if value is None or not all(ch.isalnum() or ch in "-_." for ch in text):
-        raise ValueError(f"partition value {value!r} cannot be addressed by location")
-    return text
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _partition_literal(value) -> str:
-    return str(value) if isinstance(value, (int, float)) else "'" + str(value).replace("'", "''") + "'"
+def _partition_spec(values: Sequence, fields: Sequence[T.StructField]) -> str:
+    """``col = value, ...`` as partition clauses of SQL statements want it."""
 
+    def literal(value, kind: T.DataType) -> str:
+        if value is None:
+            return "null"
+        return "'" + str(value).replace("'", "\\'") + "'" if isinstance(kind, T.StringType) else str(value)
 
-def swap_partitions(
-    df: DataFrame, name: str, root: str, by: Sequence[str], fmt: str = "parquet"
+    return ", ".join(f"`{f.name}` = {literal(v, f.dataType)}" for v, f in zip(values, fields))
+
+
+def _partition_values(shown: str) -> tuple:
+    """Values of a partition from its ``a=1/b=2`` name; all as text, NULL as None."""
+    texts = [unquote(part.split("=", 1)[1]) for part in shown.split("/")]
+    return tuple(None if t == NULL_PARTITION else t for t in texts)
+
+
+def _described(spark: SparkSession, table: str, entry: str, clause: str = "") -> str | None:
+    """One entry of a table's or partition's extended description."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)} {clause}").collect()
+    return next((r[1] for r in rows if r[0] == entry), None)
+
+
+def replace_partitions(
+    df: DataFrame, name: str, root: str, by: Sequence[str], periods: Sequence[tuple], fmt: str = "parquet"
 ) -> str:
-    """Replace the partitions of table ``name`` that ``df`` holds, leaving all
-    others untouched.
+    """Write a version of table ``name`` in which ``df`` holds all rows of the
+    partitions ``periods``, and return the version's name.
 
-    The rows are written to a new folder, then each affected catalog
-    partition is pointed at its new sub-folder (and added if missing). Old
-    files are not deleted; readers switch partition by partition.
+    A listed period without rows ends up empty. All other partitions keep their
+    stored files. Readers see the version after :func:`switch_table`.
     """
     spark = df.sparkSession
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    path = f"{root.rstrip('/')}/{name}/partitions={stamp}-{run_id()[:12]}"
-    df.hint("rebalance", *by).write.format(fmt).mode("errorifexists").partitionBy(*by).save(path)
-    touched = [tuple(r) for r in df.select(*by).distinct().collect()]
-    for values in touched:
-        spec = ", ".join(f"`{c}` = {_partition_literal(v)}" for c, v in zip(by, values))
-        sub = "/".join(f"{c}={_partition_text(v)}" for c, v in zip(by, values))
-        spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{path}/{sub}'")
-        spark.sql(f"ALTER TABLE {_quote(name)} PARTITION ({spec}) SET LOCATION '{path}/{sub}'")
-    spark.catalog.refreshTable(name)
-    return path
+    current = current_version(spark, name)
+    version, _ = write_version(df, name, root, by, fmt)
+    fields = [spark.table(version).schema[c] for c in by]
+    replaced = {tuple(None if v is None else str(v) for v in period) for period in periods}
+    kept = []
+    for (shown,) in spark.sql(f"SHOW PARTITIONS {_quote(current)}").collect():
+        values = _partition_values(shown)
+        if values not in replaced:
+            clause = f"PARTITION ({_partition_spec(values, fields)})"
+            kept.append(f"{clause} LOCATION '{_described(spark, current, 'Location', clause)}'")
+    if kept:
+        spark.sql(f"ALTER TABLE {_quote(version)} ADD {' '.join(kept)}")
+    return version
 
 
 def write_clustered(
@@ -126,47 +144,75 @@ def _forget_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
 
 
-def point_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
-    """Make catalog table ``name`` read the files at ``path``."""
-    _forget_table(spark, name)
-    register_external_table(spark, name, path, fmt)
+def current_version(spark: SparkSession, name: str) -> str | None:
+    """The version table that ``name`` shows, or None if nothing is published."""
+    if not spark.catalog.tableExists(name):
+        return None
+    text = _described(spark, name, "View Text")
+    if text is None:
+        raise ValueError(f"{name} is a table, not a view of published versions")
+    return text.split(" FROM ", 1)[1].replace("`", "")
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:
-    """Current storage location of a catalog table, or None if it does not exist."""
-    if not spark.catalog.tableExists(name):
-        return None
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect():
-        if row[0] == "Location":
-            return row[1]
-    return None
+    """Folder of the version that ``name`` shows, or None if nothing is published."""
+    version = current_version(spark, name)
+    return _described(spark, version, "Location") if version else None
 
 
-def publish_table(
+def create_version(
+    spark: SparkSession, name: str, schema: T.StructType, path: str, by: Sequence[str] = (), fmt: str = "parquet"
+) -> str:
+    """Name the files at ``path`` as a new version of ``name``; returns the version's name."""
+    version = f"{name}__{run_id()}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    partitioned = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in by)})" if by else ""
+    spark.sql(f"CREATE TABLE {_quote(version)} ({columns}) USING {fmt} {partitioned} LOCATION '{path}'")
+    if by:
+        spark.catalog.recoverPartitions(version)
+    return version
+
+
+def write_version(
     df: DataFrame,
     name: str,
     root: str,
     partition_by: Sequence[str] | None = None,
     fmt: str = "parquet",
     label: str | None = None,
-) -> str:
-    """Write ``df`` as a new complete snapshot of table ``name`` and point the
-    catalog name at it. Returns the snapshot path.
+) -> tuple[str, str]:
+    """Write ``df`` as a new version of table ``name`` that readers do not see
+    yet. Returns the version's name and its folder.
 
-    The snapshot folder is new for every run, so a failed write never touches
-    the snapshot readers currently use. ``label`` is appended to the folder
-    name, which lets a table carry one fact about its snapshot (such as the
-    last day applied) that changes together with the data.
+    ``label`` is appended to the folder name, which lets a table carry one fact
+    about its rows (such as the last day applied) that changes together with them.
     """
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     suffix = f"--{label}" if label else ""
     path = f"{root.rstrip('/')}/{name}/snapshot={stamp}-{run_id()[:12]}{suffix}"
-    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
-    writer = writer_df.write.format(fmt).mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    point_table(df.sparkSession, name, path, fmt)
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.format(fmt).mode("errorifexists")
+    (writer.partitionBy(*partition_by) if partition_by else writer).save(path)
+    return create_version(df.sparkSession, name, df.schema, path, partition_by or (), fmt), path
+
+
+def switch_table(spark: SparkSession, name: str, version: str) -> None:
+    """Let readers of ``name`` see ``version`` from now on."""
+    verb = "ALTER" if current_version(spark, name) else "CREATE"
+    spark.sql(f"{verb} VIEW {_quote(name)} AS SELECT * FROM {_quote(version)}")
+
+
+def publish_table(
+    df: DataFrame,
+    name: str,
+    root: str,
+    partition_by: Sequence[str] | None = None,
+    fmt: str = "parquet",
+    label: str | None = None,
+) -> str:
+    """Write ``df`` as a new version of table ``name`` and show it to readers.
+    Returns the version's folder."""
+    version, path = write_version(df, name, root, partition_by, fmt, label)
+    switch_table(df.sparkSession, name, version)
     return path
 
 

@@ -19,7 +19,7 @@ from contrail.functions.expressions import parse_iso_date, upper_code
 from contrail.operators.dedup import latest_per_key
 from contrail.operators.layers import bronze_flights
 from contrail.schemas import FLIGHT_KEY, PARTITION_COLUMNS
-from contrail.sinks import publish_table, swap_partitions
+from contrail.sinks import publish_table, replace_partitions, switch_table
 
 
 def read_landed_stream(
@@ -202,7 +202,7 @@ def merge_latest(
     periods = [r[0] for r in incoming.select(MERGE_PERIOD).distinct().collect()]
     existing = spark.table(table).where(F.col(MERGE_PERIOD).isin(periods)).select(*cols, MERGE_PERIOD)
     merged = latest_per_key(existing.unionByName(incoming), [*key, MERGE_PERIOD], preference, payload)
-    swap_partitions(merged, table, root, [MERGE_PERIOD])
+    switch_table(spark, table, replace_partitions(merged, table, root, [MERGE_PERIOD], [(p,) for p in periods]))
 
 
 def upsert_stream(

@@ -50,6 +50,36 @@ def test_refresh_then_month_rerun(spark, scratch):
     assert refresh.read_published(spark, "bronze_flights").count() == raw
 
 
+def test_month_rerun_after_any_other_job_and_with_an_emptied_month(spark, scratch):
+    from contrail.plans import gold_jobs
+
+    root, folder = f"{scratch}/rerun", scale_dir("sf0.001")
+    refresh.raw_to_gold_refresh(spark, folder, root)
+    gold_jobs.monthly_airline_kpis_job(spark, folder, root)
+    assert refresh.period_batch_rerun(spark, folder, 2022, 3, root).count() > 0
+    flights = spark.read.parquet(os.path.join(folder, "flight_records.parquet"))
+    refresh.rebuild_periods(spark, flights.where("false"), [(2022, 3)], root=root)
+    for name in refresh.MONTHLY_GOLD:
+        table = spark.table(name)
+        assert table.where("flight_year = 2022 AND flight_month = 3").isEmpty() and not table.isEmpty()
+
+
+def test_arrivals_bring_every_table_up_to_a_full_build(spark, scratch):
+    root, folder = f"{scratch}/arrivals", scale_dir("sf0.001")
+    flights = spark.read.parquet(os.path.join(folder, "flight_records.parquet"))
+    airports = spark.read.parquet(os.path.join(folder, "airports.parquet"))
+    refresh.build_tables(spark, flights, airports, root)
+    full = {name: rows_of_spark(refresh.read_published(spark, name)) for name in refresh.GOLD}
+    earlier = F.col("source_file") < "data/2022/07"
+    refresh.build_tables(spark, flights.where(earlier), airports, root)
+    report = refresh.refresh_after_arrival(spark, flights, flights.where(~earlier), root).collect()
+    assert {r.table_name for r in report} == set(refresh.GOLD)
+    for name, rows in full.items():
+        assert_same_rows(rows_of_spark(refresh.read_published(spark, name)), rows)
+    again = refresh.refresh_after_arrival(spark, flights, flights.where(~earlier), root).collect()
+    assert all(r.rows_before == r.rows_after for r in again)
+
+
 def test_silver_has_no_python_and_broadcasts_airports(spark):
     silver = load_silver(spark, scale_dir("sf0.01"))
     plan = _plan(silver)

@@ -8,9 +8,9 @@ import os
 from pyspark.sql import functions as F
 
 from contrail import sinks
-from contrail.plans import landing_jobs
+from contrail.plans import file_loads, landing_jobs
 from contrail.schemas import FLIGHT_RECORD_SCHEMA
-from contrail.streaming import ingest
+from contrail.streaming import ingest, serving
 from tests.conftest import scale_dir
 
 
@@ -25,17 +25,37 @@ def test_publish_keeps_old_snapshot_until_switch(spark, scratch):
     assert sinks.table_location(spark, "publish_probe").endswith(second.split("/")[-1])
 
 
-def test_swap_partitions_touches_only_present_months(spark, scratch):
-    root = f"{scratch}/months"
-    df = spark.createDataFrame([(1, 2021, 1), (2, 2021, 2), (3, 2021, 3)], "v int, year int, month int")
-    first = sinks.publish_table(df, "months_probe", root, ["year", "month"])
-    files_before = sorted(os.listdir(os.path.join(first, "year=2021/month=2")))
-    before = {p: os.path.getmtime(os.path.join(first, p)) for p in ("year=2021/month=1", "year=2021/month=3")}
-    sinks.swap_partitions(spark.createDataFrame([(20, 2021, 2), (40, 2021, 4)], "v int, year int, month int"), "months_probe", root, ["year", "month"])
-    after = {p: os.path.getmtime(os.path.join(first, p)) for p in before}
-    assert before == after
-    assert sorted(os.listdir(os.path.join(first, "year=2021/month=2"))) == files_before
-    assert sorted(r.v for r in spark.table("months_probe").collect()) == [1, 3, 20, 40]
+def test_replaced_partitions_leave_all_others_stored(spark, scratch):
+    root, by, columns = f"{scratch}/months", ["year", "month"], "v int, year int, month int"
+    rows = [(1, 2021, 1), (2, 2021, 2), (3, 2021, 3), (4, None, None)]
+    first = sinks.publish_table(spark.createDataFrame(rows, columns), "months_probe", root, by)
+    new = spark.createDataFrame([(20, 2021, 2), (40, 2021, 4)], columns)
+    version = sinks.replace_partitions(new, "months_probe", root, by, [(2021, 2), (2021, 3), (2021, 4)])
+    assert sorted(r.v for r in spark.table("months_probe").collect()) == [1, 2, 3, 4]
+    sinks.switch_table(spark, "months_probe", version)
+    kept = spark.table("months_probe")
+    assert sorted(r.v for r in kept.collect()) == [1, 4, 20, 40]
+    assert all(f.startswith(f"file://{first}") for f in kept.where("v < 10").inputFiles() if "month=1" in f)
+    again = sinks.replace_partitions(new.where("false"), "months_probe", root, by, [(None, None), (2021, 4)])
+    sinks.switch_table(spark, "months_probe", again)
+    assert sorted(r.v for r in spark.table("months_probe").collect()) == [1, 20]
+
+
+def test_each_file_is_loaded_by_the_first_run_that_finds_it(spark, scratch):
+    found = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "source_file string, v int")
+    for part in (found.where("source_file = 'a'"), found, found):
+        file_loads.load_new_files(spark, part, "file_loads_probe", f"{scratch}/file_loads")
+    history = file_loads.load_history(spark, "file_loads_probe")
+    assert sorted(tuple(r) for r in history.collect()) == [("a", 1, 2), ("b", 2, 1)]
+
+
+def test_a_new_publication_replaces_the_served_rows(spark, scratch):
+    base, schemas = f"{scratch}/serving", {"probe_kpis": spark.range(1).schema}
+    for publication, rows in (("one", 3), ("two", 5)):
+        spark.range(rows).withColumnRenamed("id", "ID").write.parquet(f"{base}/landing/{publication}/probe_kpis")
+        for _ in range(2):
+            serving.load_publication(spark, f"{base}/landing", publication, schemas, f"{base}/tables")
+            assert spark.table("probe_kpis_serving").count() == rows
 
 
 def test_load_by_name_matches_any_case(spark, scratch):
@@ -125,7 +145,7 @@ def test_catalog_helpers(spark, scratch):
     assert not spark.catalog.isCached("plain_probe")
     sinks.create_table_as(df, "ctas_probe", root=f"{scratch}/ctas")
     assert spark.table("ctas_probe").count() == 3
-    assert [r.tableName for r in sinks.find_tables(spark, "ctas_pr*").collect()] == ["ctas_probe"]
+    assert [r.tableName for r in sinks.find_tables(spark, "ctas*probe").collect()] == ["ctas_probe"]
     described = [tuple(r) for r in sinks.describe_schema(spark.table("ctas_probe")).collect()]
     assert described == [(1, "n", "bigint")]
     current = spark.catalog.currentDatabase()
