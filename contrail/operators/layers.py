@@ -196,6 +196,12 @@ def silver_derived_columns() -> list:
     return [c.alias(name) for name, c in derived.items()]
 
 
+def silver_without_places(bronze: DataFrame) -> DataFrame:
+    """Silver's columns that need no airport list, in order. Same rows as bronze."""
+    dated = bronze.select(*BRONZE_COLUMNS).withColumn("FlightDate", parse_flight_date("FlightDate"))
+    return dated.select(*BRONZE_COLUMNS, *silver_derived_columns())
+
+
 def silver_flights(
     bronze: DataFrame, airports: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
@@ -207,21 +213,12 @@ def silver_flights(
     ``airports`` is the US airport list; it is broadcast to both lookups
     after its size is checked, so flight rows never shuffle.
     """
-    dated = bronze.select(
-        *[
-            (parse_flight_date("FlightDate").alias("FlightDate") if c == "FlightDate" else F.col(c))
-            for c in BRONZE_COLUMNS
-        ]
-    )
-    derived = dated.select(*BRONZE_COLUMNS, *silver_derived_columns())
-    # The validated lookup is computed once and kept for both joins; if an
-    # executor holding it is lost, Spark recomputes it from the airport list.
-    lookup = airport_lookup(airports).select("iata", "lat", "lon").cache()
+    derived = silver_without_places(bronze)
+    lookup = airport_lookup(airports).select("iata", "lat", "lon")
     ok = _broadcastable(lookup, max_broadcast_rows)
     located = add_dest_coordinates(add_origin_coordinates(derived, lookup, ok), lookup, ok)
     return located.select(
-        *BRONZE_COLUMNS,
-        *[c for c in derived.columns if c not in BRONZE_COLUMNS],
+        *derived.columns,
         "origin_lat",
         "origin_lon",
         "dest_lat",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import analytics, dedup, gold
 from contrail.plans.dimension_jobs import flight_calendar
-from contrail.plans.layers import load_bronze, load_silver, load_us_airports
+from contrail.plans.layers import load_bronze, load_flights, load_silver, load_us_airports
 from contrail.sources import tables
 
 
@@ -27,64 +27,64 @@ def latest_flight_per_key_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def delay_bucket_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly flights and share per arrival-delay bucket and airline."""
-    return analytics.delay_bucket_distribution(load_silver(spark, tables_dir))
+    return analytics.delay_bucket_distribution(load_flights(spark, tables_dir))
 
 
 def cancellation_reason_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly cancellations per airline by reason."""
-    return analytics.cancellation_reason_breakdown(load_silver(spark, tables_dir))
+    return analytics.cancellation_reason_breakdown(load_flights(spark, tables_dir))
 
 
 def hourly_departure_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departures and punctuality by scheduled hour, airline and year."""
-    return analytics.hourly_departure_profile(load_silver(spark, tables_dir))
+    return analytics.hourly_departure_profile(load_flights(spark, tables_dir))
 
 
 def day_of_week_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On-time and cancellation shares by weekday, airline and year."""
-    return analytics.day_of_week_performance(load_silver(spark, tables_dir))
+    return analytics.day_of_week_performance(load_flights(spark, tables_dir))
 
 
 def season_weekend_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Punctuality by season and weekend flag, through the calendar."""
     return analytics.season_weekend_performance(
-        load_silver(spark, tables_dir), flight_calendar(spark, tables_dir)
+        load_flights(spark, tables_dir), flight_calendar(spark, tables_dir)
     )
 
 
 def route_carrier_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each airline's share of each directed route per year."""
-    return analytics.route_carrier_share(load_silver(spark, tables_dir))
+    return analytics.route_carrier_share(load_flights(spark, tables_dir))
 
 
 def top_delayed_routes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most delayed routes with at least 50 flights, per year."""
-    return analytics.top_delayed_routes(gold.annual_route_kpis(load_silver(spark, tables_dir)))
+    return analytics.top_delayed_routes(gold.annual_route_kpis(load_flights(spark, tables_dir)))
 
 
 def tail_daily_rotation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each aircraft's daily legs in order, linked to the previous leg."""
-    return analytics.tail_daily_rotation(load_silver(spark, tables_dir))
+    return analytics.tail_daily_rotation(load_flights(spark, tables_dir))
 
 
 def monthly_rank_movement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-over-month change of each airline's flights and rank."""
-    return analytics.monthly_rank_movement(gold.monthly_airline_kpis(load_silver(spark, tables_dir)))
+    return analytics.monthly_rank_movement(gold.monthly_airline_kpis(load_flights(spark, tables_dir)))
 
 
 def delay_percentiles_airport_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate departure-delay percentiles per origin airport and year."""
-    return analytics.delay_percentiles_airport(load_silver(spark, tables_dir))
+    return analytics.delay_percentiles_airport(load_flights(spark, tables_dir))
 
 
 def approx_distinct_tails_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct aircraft per airline and year."""
-    return analytics.approx_distinct_tails(load_silver(spark, tables_dir))
+    return analytics.approx_distinct_tails(load_flights(spark, tables_dir))
 
 
 def approx_destinations_per_airport_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct destinations per origin airport and year."""
-    return analytics.approx_destinations_per_airport(load_silver(spark, tables_dir))
+    return analytics.approx_destinations_per_airport(load_flights(spark, tables_dir))
 
 
 def distance_consistency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def route_network_components_job(spark: SparkSession, tables_dir: str) -> DataFr
     """Airports grouped into connected networks per year."""
     from contrail.operators.network import route_network_components
 
-    return route_network_components(load_silver(spark, tables_dir))
+    return route_network_components(load_flights(spark, tables_dir))
 
 
 def delay_risk_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:

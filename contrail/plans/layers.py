@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators.layers import bronze_flights, silver_flights, us_airports
+from contrail.operators.layers import bronze_flights, silver_flights, silver_without_places, us_airports
 from contrail.sources import tables
 
 
@@ -25,3 +25,13 @@ def load_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver over every landed flight row, with US airport coordinates."""
     return silver_flights(load_bronze(spark, tables_dir), load_us_airports(spark, tables_dir))
+
+
+def load_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver without coordinates and distance, for reports that use neither.
+
+    Flights are not joined to airports. The airport list is still checked
+    first, so a report over a list with clashing codes fails as silver does.
+    """
+    load_us_airports(spark, tables_dir).write.format("noop").mode("overwrite").save()
+    return silver_without_places(load_bronze(spark, tables_dir))

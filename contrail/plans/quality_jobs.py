@@ -32,12 +32,15 @@ def bronze_flights_job(spark: SparkSession, tables_dir: str, root: str | None =
 
 def incomplete_row_quarantine_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Landed rows lacking a flight number, date, distance or arrival delay,
-    written apart (table ``incomplete_flight_rows``) for review; bronze still
-    keeps them. Returns the quarantined rows as written."""
+    written apart (table ``incomplete_flight_rows``) for review, with their
+    number (table ``incomplete_flight_row_count``); bronze still keeps them.
+    Returns the quarantined rows as written."""
     marked = quality.mark_incomplete(tables.flight_records(spark, tables_dir))
     held = quality.quarantine(marked)
     publish_table(held, "incomplete_flight_rows", output_root(spark, root))
-    return spark.table("incomplete_flight_rows")
+    held = spark.table("incomplete_flight_rows")
+    publish_table(held.agg(F.count(F.lit(1)).alias("rows")), "incomplete_flight_row_count", output_root(spark, root))
+    return held
 
 
 def null_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,18 +89,29 @@ def refresh_ingest(
 
 
 def ingest_status(query: StreamingQuery) -> dict:
-    """A load's definition and progress: id, name, status, and per batch the
-    input rows and the source description (which lists files seen)."""
-    batches = [
-        {
-            "batch_id": p.get("batchId"),
-            "rows": p.get("numInputRows"),
-            "sources": [s.get("description") for s in p.get("sources", [])],
-            "sink": p.get("sink", {}).get("description"),
-        }
-        for p in query.recentProgress
-    ]
-    return {"id": str(query.id), "name": query.name, "status": query.status, "batches": batches}
+    """A load's id, name and what it is doing now."""
+    return {"id": str(query.id), "name": query.name, "status": query.status}
+
+
+def load_progress(spark: SparkSession, src: str, checkpoint: str, fmt: str = "parquet") -> DataFrame:
+    """Every file that the load with this checkpoint has taken from ``src``:
+    ``batch_id, file, rows``.
+
+    The checkpoint names the files of all batches since the load began, however
+    many there were; their rows are counted where they lie.
+    """
+    plain = lambda path: F.regexp_replace(path, "^file:/+", "/")  # local paths are written in two ways
+    entry = F.from_json("value", "path string, batchId long")
+    taken = (
+        spark.read.text(f"{checkpoint}/sources/0")
+        .where(F.col("value").startswith("{"))
+        .select(entry.alias("entry"))
+        .select(F.col("entry.batchId").alias("batch_id"), plain("entry.path").alias("file"))
+        .distinct()
+    )
+    landed = spark.read.format(fmt).load(src)
+    counted = landed.groupBy(plain("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+    return taken.join(counted, "file", "left").select("batch_id", "file", F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
 def bronze_stream(

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from contrail.operators import gold
-from contrail.plans import landing_jobs, refresh
+from contrail.plans import gold_jobs, landing_jobs, refresh
 from contrail.plans.layers import load_silver
 from contrail.sinks import table_location
 from tests.compare import assert_same_rows, rows_of_spark
@@ -51,8 +51,6 @@ def test_refresh_then_month_rerun(spark, scratch):
 
 
 def test_month_rerun_after_any_other_job_and_with_an_emptied_month(spark, scratch):
-    from contrail.plans import gold_jobs
-
     root, folder = f"{scratch}/rerun", scale_dir("sf0.001")
     refresh.raw_to_gold_refresh(spark, folder, root)
     gold_jobs.monthly_airline_kpis_job(spark, folder, root)
@@ -87,6 +85,11 @@ def test_silver_has_no_python_and_broadcasts_airports(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_reports_without_coordinates_join_no_airports(spark):
+    plan = _plan(gold_jobs.on_time_rate_job(spark, scale_dir("sf0.01")))
+    assert "Join" not in plan and "airports.parquet" not in plan
+
+
 def test_monthly_kpis_scan_flights_once(spark):
     plan = _plan(gold.monthly_airline_kpis(load_silver(spark, scale_dir("sf0.01"))))
     assert plan.count("flight_records.parquet") == 1

@@ -114,8 +114,10 @@ def test_auto_ingest_loads_each_file_once(spark, scratch):
     spark.createDataFrame([(1, "a"), (2, "b")], schema).coalesce(1).write.mode("append").parquet(src)
     q = ingest.refresh_ingest(spark, src, target, schema, ckpt)
     assert spark.read.parquet(target).count() == 4
-    status = ingest.ingest_status(q)
-    assert status["batches"] and sum(b["rows"] for b in status["batches"]) == 2
+    assert ingest.ingest_status(q)["id"] == str(q.id)
+    progress = ingest.load_progress(spark, src, ckpt).collect()
+    assert sorted((r.batch_id, r.rows) for r in progress) == [(0, 2), (1, 2)]
+    assert len({r.file for r in progress}) == 2
 
 
 def test_upsert_merge_keeps_latest_version(spark, scratch):
