@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from dataclasses import dataclass
 from difflib import SequenceMatcher
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -49,7 +50,8 @@ INLINE = set(
 CONTAINERS = set("body main article section div td center".split())
 HEADINGS = {"h1", "h2", "h3"}
 # Elements, and words in class, id or role, that mark what is not the article.
-ASIDE_TAGS = set("nav footer aside form button dialog menu".split())
+ASIDE_ONLY = set("nav footer aside button dialog menu".split())
+ASIDE_TAGS = ASIDE_ONLY | {"form"}
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer form masthead menu modal nav navbar navigation newsletter notice "
@@ -58,35 +60,80 @@ ASIDE_WORDS = set(
 TEXT = "#text"
 
 
-def read(html: str) -> Iterator[tuple[str, str, bool]]:
+@dataclass(eq=False)
+class Element:
+    """Where an element stands among the tokens, and how much text comes before its start and its end."""
+
+    name: str
+    apart: bool
+    start: int
+    before: int
+    end: int = 0
+    through: int = 0
+
+
+def asides(elements: list[Element], headings: list[tuple[int, list[Element]]], size: int) -> list[Element]:
+    """The elements that are not the article. A form, or an element with such a
+    word in its names, is part of it when it holds the page's main heading or
+    most of its text, unless that heading has an article of its own elsewhere."""
+    ranked = [
+        (around[-1].name, sum(e.apart for e in around), place, around)
+        for place, around in headings
+        if 2 * around[-1].before <= size and ASIDE_ONLY.isdisjoint(e.name for e in around)
+    ]
+    around = min(ranked, key=lambda heading: heading[:3])[3] if ranked else []
+    article = next((e for e in reversed(around) if e.name in ("article", "main")), None)
+
+    def needed(e: Element) -> bool:
+        apart = article and (e.end <= article.start or e.start >= article.end)
+        return e in around or (2 * (e.through - e.before) > size and not apart)
+
+    return [e for e in elements if e.apart and (e.name in ASIDE_ONLY or not needed(e))]
+
+
+def read(html: str) -> list[tuple[str, str, bool]]:
     """``(token, value, aside)``: texts with their characters decoded, and tags
     such as ``div.main`` or ``/div``. ``aside`` says that it begins, or stands
     in, something that is not the article."""
-    at, open_tags, aside = 0, [], 0
+    tokens: list[tuple[str, str]] = []
+    elements: list[Element] = []
+    open_tags: list[Element] = []
+    headings: list[tuple[int, list[Element]]] = []
+    at = size = 0
     for mark in MARKUP.finditer(html):
         if mark.start() > at:
-            yield TEXT, unescape(html[at : mark.start()]), aside > 0
+            tokens.append((TEXT, unescape(html[at : mark.start()])))
+            size += len(tokens[-1][1].strip())
         at = mark.end()
         if not mark["name"]:
             continue
         name = mark["name"].lower()
         if not mark["end"]:
             words = " ".join("".join(m) for m in NAMES.findall(mark["attributes"])).lower()
-            apart = name in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(re.split(r"[\W_]+", words))
-            apart = apart and name not in ("body", "html")
             if name not in EMPTY:
-                open_tags.append((name, apart))
-                aside += apart
-            yield f"{name}.{words}" if words else name, name, aside > 0
-        elif any(name == tag for tag, _ in open_tags):
+                apart = name in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(re.split(r"[\W_]+", words))
+                open_tags.append(Element(name, apart and name not in ("body", "html"), len(tokens), size))
+                elements.append(open_tags[-1])
+                if name in HEADINGS and all(name != e.name for e in open_tags[:-1]):
+                    headings.append((len(tokens), list(open_tags)))
+            tokens.append((f"{name}.{words}" if words else name, name))
+        elif any(name == e.name for e in open_tags):
             while True:  # what was left open inside ends here too
-                tag, apart = open_tags.pop()
-                aside -= apart
-                yield f"/{tag}", tag, aside > 0
-                if tag == name:
+                ended = open_tags.pop()
+                ended.end, ended.through = len(tokens), size
+                tokens.append((f"/{ended.name}", ended.name))
+                if ended.name == name:
                     break
     if at < len(html):
-        yield TEXT, unescape(html[at:]), aside > 0
+        tokens.append((TEXT, unescape(html[at:])))
+        size += len(tokens[-1][1].strip())
+    for e in open_tags:
+        e.end, e.through = len(tokens), size
+    steps = [0] * (len(tokens) + 1)
+    for e in asides(elements, headings, size):
+        steps[e.start] += 1
+        steps[e.end] -= 1
+    return [(token, value, depth > 0) for (token, value), depth in zip(tokens, accumulate(steps))]
 
 
 def fold(tokens: list) -> list:

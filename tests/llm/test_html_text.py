@@ -66,3 +66,24 @@ def test_page_unlike_its_host():
     other = "<body><main><p>hello there</p></main><nav>no</nav></body>"
     assert main_container([other]) == "main"
     assert main_text(other, "article") == "hello there"
+
+
+@pytest.mark.parametrize(
+    "start,end",
+    [
+        ('<form id="page" action="/x">', "</form>"),
+        ('<div class="content with-sidebar">', "</div>"),
+        ('<article class="post comments-open">', "</article>"),
+    ],
+)
+def test_an_element_around_the_article_is_never_an_aside(start, end):
+    inside = "<h1>Title</h1><p>one two three four</p><div class='sidebar'><h2>More</h2>links</div>"
+    for page in (inside, inside.replace("h1", "b")):
+        html = f"<body><div>logo</div>{start}{page}{end}<footer>end</footer></body>"
+        assert "Title\none two three four" in main_text(html, main_container([html]))
+        assert "links" not in main_text(html, main_container([html]))
+
+
+def test_comments_longer_than_their_article_stay_out():
+    html = f"<article><h1>Title</h1><p>short</p></article><div class='comments'>{'long ' * 50}</div>"
+    assert main_text(html, main_container([html])) == "Title\nshort"
