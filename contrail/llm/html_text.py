@@ -36,7 +36,9 @@ LONGEST_GROUP = 8
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<hidden>script|style|noscript|template|svg|head|iframe|select|textarea)\b.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"|<(?P<hidden>script|style|noscript|template|svg|iframe|select|textarea)\b.*?(?:</(?P=hidden)\s*>|\Z)"
+    # What is left of a head without these has no text, so a head needs no end tag.
+    r"|<title\b.*?(?:</title\s*>|(?=</head\b|<body\b)|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-z][\w:-]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>"
     r"|<[!?/][^>]*+>|<[!?/a-z][^>]*+\Z",
     re.IGNORECASE | re.DOTALL,
@@ -112,7 +114,7 @@ def read(html: str) -> list[tuple[str, str, bool]]:
             words = " ".join("".join(m) for m in NAMES.findall(mark["attributes"])).lower()
             if name not in EMPTY:
                 apart = name in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(re.split(r"[\W_]+", words))
-                open_tags.append(Element(name, apart and name not in ("body", "html"), len(tokens), size))
+                open_tags.append(Element(name, apart and name not in ("html", "head", "body"), len(tokens), size))
                 elements.append(open_tags[-1])
                 if name in HEADINGS and all(name != e.name for e in open_tags[:-1]):
                     headings.append((len(tokens), list(open_tags)))

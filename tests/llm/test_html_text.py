@@ -87,3 +87,10 @@ def test_an_element_around_the_article_is_never_an_aside(start, end):
 def test_comments_longer_than_their_article_stay_out():
     html = f"<article><h1>Title</h1><p>short</p></article><div class='comments'>{'long ' * 50}</div>"
     assert main_text(html, main_container([html])) == "Title\nshort"
+
+
+@pytest.mark.parametrize("end", ["</head><body>", "<body>", ""])
+def test_head_needs_no_end_tag(end):
+    head = "<html><head><meta charset=utf-8><title>Site</title><style>p{}</style><link href=x>"
+    html = f"{head}{end}<div><h1>Title</h1><p>text</div>"
+    assert main_text(html, main_container([html])) == "Title\ntext"
