@@ -7,29 +7,30 @@ group, and texts become slots. The wrapper shows which container every page
 has, and the one whose slots carry the text is the article. Each page is then
 read from that container, leaving out menus, adverts and the like inside it.
 
-A few pages per host are enough to learn a wrapper, so that is all that meets in
-one task, however large the host is. A page without its host's container is
-read by a wrapper of its own.
+A host can have several templates, so its pages are grouped by the containers
+they have, and each group has a wrapper of its own. Every page counts: tasks sum
+up what their pages say about each container, and only these sums meet.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
 from itertools import accumulate
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.rows import free_name
 from contrail.session import bounded_broadcast, cut_lineage
 from contrail.sources.tables import read_table
 
-PAGES_PER_HOST = 4
 # Share of a host's text that its main container has to hold.
 MAIN_SHARE = 0.8
 LONGEST_GROUP = 8
@@ -60,6 +61,22 @@ ASIDE_WORDS = set(
     "popup promo promoted related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 TEXT = "#text"
+PARTIAL = "host string, kind long, token string, pages long, held long, headed long, depth long"
+
+
+def digest(*parts: object) -> int:
+    """64 bits that stand for ``parts``, the same in every process."""
+    joined = "\0".join(map(str, parts)).encode("utf-8", "surrogatepass")
+    return int.from_bytes(blake2b(joined, digest_size=8).digest(), "big", signed=True)
+
+
+def names_in(attributes: str) -> str:
+    """Class, id and role, with numbers as 0: they often count pages or posts."""
+    return re.sub(r"\d+", "0", " ".join("".join(m) for m in NAMES.findall(attributes)).lower())
+
+
+def token_of(name: str, words: str) -> str:
+    return f"{name}.{words}" if words else name
 
 
 @dataclass(eq=False)
@@ -111,14 +128,14 @@ def read(html: str) -> list[tuple[str, str, bool]]:
             continue
         name = mark["name"].lower()
         if not mark["end"]:
-            words = " ".join("".join(m) for m in NAMES.findall(mark["attributes"])).lower()
+            words = names_in(mark["attributes"])
             if name not in EMPTY:
                 apart = name in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(re.split(r"[\W_]+", words))
                 open_tags.append(Element(name, apart and name not in ("html", "head", "body"), len(tokens), size))
                 elements.append(open_tags[-1])
                 if name in HEADINGS and all(name != e.name for e in open_tags[:-1]):
                     headings.append((len(tokens), list(open_tags)))
-            tokens.append((f"{name}.{words}" if words else name, name))
+            tokens.append((token_of(name, words), name))
         elif any(name == e.name for e in open_tags):
             while True:  # what was left open inside ends here too
                 ended = open_tags.pop()
@@ -176,36 +193,52 @@ def infer_wrapper(pages: list[str]) -> list:
     return wrapper
 
 
-def main_container(pages: list[str]) -> str:
-    """The container that every page has and that holds the text: an article or
-    main element if there is one, otherwise the innermost with the first heading.
+def measure(page: str) -> tuple[set[str], Counter, Counter, dict[str, int]]:
+    """What a page says about its containers: those that its own wrapper has
+    outside repeated groups, the text in each (in all under ``TEXT``), which of
+    them hold the first heading, and how deep each stands."""
+    tokens = read(page)
+    once = {token for token in fold([token for token, _, _ in tokens]) if isinstance(token, str)}
+    held, headed, depth = Counter(), Counter(), {}
+    inside: list[tuple[str, str]] = []
+    for token, value, aside in tokens:
+        if token == TEXT:
+            size = 0 if aside else len(value.strip())
+            held.update(dict.fromkeys([TEXT, *(t for t, _ in inside)], size))
+        elif token[0] == "/":
+            if inside and inside[-1][1] == value:
+                inside.pop()
+        elif value in HEADINGS and not (aside or headed):
+            headed.update({TEXT, *(t for t, _ in inside)})
+        elif value in CONTAINERS:
+            inside.append((token, value))
+            if not aside:
+                depth[token] = max(depth.get(token, 0), len(inside))
+    return once & depth.keys(), held, headed, depth
+
+
+def choose(always: Iterable[str], held: dict, headed: dict, depth: dict) -> str:
+    """The container among ``always`` that holds the text: an article or main
+    element if there is one, otherwise the innermost with the first heading.
     Empty if there is none."""
-    always = {token for token in infer_wrapper(pages) if isinstance(token, str)}
-    held, headed, total, depth = Counter(), Counter(), 0, {}
-    for page in pages:
-        inside: list[tuple[str, str]] = []
-        heading = False
-        for token, value, aside in read(page):
-            if token == TEXT:
-                size = 0 if aside else len(value.strip())
-                total += size
-                held.update(dict.fromkeys((t for t, _ in inside), size))
-            elif token[0] == "/":
-                if inside and inside[-1][1] == value:
-                    inside.pop()
-            elif value in HEADINGS and not (aside or heading):
-                heading = True
-                headed.update({t for t, _ in inside})
-            elif value in CONTAINERS:
-                inside.append((token, value))
-                if not aside:
-                    depth[token] = max(depth.get(token, 0), len(inside))
-    fitting = [t for t in depth if t in always and held[t] >= MAIN_SHARE * total]
+    fitting = sorted(t for t in always if held[t] >= MAIN_SHARE * held[TEXT])
     named = [t for t in fitting if t.split(".")[0] in ("article", "main")]
-    whole = [t for t in fitting if headed[t] == max(headed.values(), default=0)]
+    most = max((headed[t] for t in depth), default=0)
+    whole = [t for t in fitting if headed[t] == most]
     return min(named, key=depth.get) if named else max(whole, key=depth.get, default="")
 
 
+def main_container(pages: list[str]) -> str:
+    """The container that every page has and that holds their text."""
+    always = {token for token in infer_wrapper(pages) if isinstance(token, str)}
+    held, headed, depth = Counter(), Counter(), {}
+    for _, text, heading, deep in map(measure, pages):
+        held.update(text)
+        headed.update(heading)
+        depth |= {t: max(n, depth.get(t, 0)) for t, n in deep.items()}
+    return choose(always & depth.keys(), held, headed, depth)
+
+
 def main_text(html: str, container: str) -> str:
     """Blocks of text inside ``container``, one a line; everything if it is empty."""
     blocks, block, inside, found = [], [], 0, not container
@@ -229,24 +262,65 @@ def main_text(html: str, container: str) -> str:
     return "\n".join(filter(None, (" ".join(b.split()) for b in blocks)))
 
 
-def extract(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> DataFrame:
+def structure(html: str) -> str:
+    """The kinds of container in a page, which tell the templates of a host apart."""
+    tags = (m for m in MARKUP.finditer(html) if m["name"] and not m["end"] and m["name"].lower() in CONTAINERS)
+    return " ".join(sorted({token_of(m["name"].lower(), names_in(m["attributes"])) for m in tags}))
+
+
+def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Partial wrappers: what the pages of each host and structure say about every container."""
+    for batch in batches:
+        found: dict[tuple, list] = {}
+        for host, kind, html in batch.itertuples(index=False):
+            always, held, headed, depth = measure(html)
+            for token in (TEXT, *depth):
+                sums = found.setdefault((host, kind, token), [0, 0, 0, 0])
+                sums[0] += token == TEXT or token in always
+                sums[1] += held[token]
+                sums[2] += headed[token]
+                sums[3] = max(sums[3], depth.get(token, 0))
+        yield pd.DataFrame([(*key, *sums) for key, sums in found.items()], columns=PARTIAL.replace(",", "").split()[::2])
+
+
+def container_of(wrappers: pd.Series) -> pd.Series:
+    """The chosen container of each merged wrapper, a list of ``(token, pages, held, headed, depth)``."""
+    chosen = []
+    for wrapper in wrappers:
+        rows = {row["token"]: row for row in wrapper}
+        pages, held, headed, depth = ({t: r[k] for t, r in rows.items()} for k in ("pages", "held", "headed", "depth"))
+        del depth[TEXT]
+        chosen.append(choose([t for t in depth if pages[t] == pages[TEXT]], held, headed, depth))
+    return pd.Series(chosen, dtype=object)
+
+
+def extract(pages: DataFrame) -> DataFrame:
     """``pages`` (``url, html``) with a column ``text``, which replaces one of that name.
 
     The host is the part of the URL between the slashes; pages with a NULL or
     other URL count as one more host. A NULL or empty page has an empty text,
     repeated rows each get theirs, and an empty table stays empty."""
     pages = pages.drop("text")
-    host, container, place = (free_name(pages, name) for name in ("host", "container", "place"))
-    hosted = pages.withColumn(host, F.coalesce(F.lower(F.regexp_extract("url", "//([^/?#]+)", 1)), F.lit("")))
-    # Spark keeps only the first rows of each host in every task before they meet.
-    first = Window.partitionBy(host).orderBy(F.xxhash64("url"), "html")
-    sample = hosted.where("html != ''").select(host, "url", "html").withColumn(place, F.row_number().over(first))
-
-    def learn(of_host: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({host: [of_host[host].iloc[0]], container: [main_container(list(of_host["html"]))]})
-
-    wrappers = sample.where(F.col(place) <= pages_per_host).groupBy(host).applyInPandas(
-        learn, f"`{host}` string, `{container}` string"
+    host, kind, container = (free_name(pages, name) for name in ("host", "kind", "container"))
+
+    @F.pandas_udf("long")
+    def kind_of(html: pd.Series) -> pd.Series:
+        return html.map(lambda h: digest(structure(h or "")))
+
+    hosted = pages.withColumn(
+        host, F.coalesce(F.lower(F.regexp_extract("url", "//([^/?#]+)", 1)), F.lit(""))
+    ).withColumn(kind, kind_of("html"))
+    merged = (
+        hosted.where("html != ''")
+        .select(host, kind, "html")
+        .mapInPandas(learn, PARTIAL)
+        .groupBy("host", "kind", "token")
+        .agg(*[F.sum(c).alias(c) for c in ("pages", "held", "headed")], F.max("depth").alias("depth"))
+    )
+    wrappers = (
+        merged.groupBy("host", "kind")
+        .agg(F.collect_list(F.struct("token", "pages", "held", "headed", "depth")).alias("wrapper"))
+        .select(F.col("host").alias(host), F.col("kind").alias(kind), F.pandas_udf(container_of, "string")("wrapper").alias(container))
     )
 
     @F.pandas_udf("string")
@@ -254,7 +328,7 @@ def extract(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> DataFrame
         return pd.Series([main_text(h or "", c or "") for h, c in zip(html, containers)], dtype=object)
 
     return (
-        hosted.join(bounded_broadcast(cut_lineage(wrappers)), host, "left")
+        hosted.join(bounded_broadcast(cut_lineage(wrappers)), [host, kind], "left")
         .withColumn("text", text("html", container))
         .select(*[F.col(f"`{c}`") for c in pages.columns], "text")
     )

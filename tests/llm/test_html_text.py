@@ -94,3 +94,16 @@ def test_head_needs_no_end_tag(end):
     head = "<html><head><meta charset=utf-8><title>Site</title><style>p{}</style><link href=x>"
     html = f"{head}{end}<div><h1>Title</h1><p>text</div>"
     assert main_text(html, main_container([html])) == "Title\ntext"
+
+
+def test_every_template_of_a_host_has_its_own_container(spark):
+    rows = []
+    for i in range(12):
+        story, note = f"story {i} " * 20, f"note {i} " * 20
+        rows += [
+            (f"http://a/{i}", f"<div class=top>site</div><div class=box><h1>T</h1><p>{story}</div>", f"T\n{story.strip()}"),
+            (f"http://a/n{i}", f"<div class=box>see also</div><div class=note><h1>N</h1><p>{note}</div>", f"N\n{note.strip()}"),
+        ]
+    rows.append(("http://a/odd", "<p>odd", "odd"))
+    df = spark.createDataFrame(rows + [(None, html, text) for _, html, text in rows], "url string, html string, expected string")
+    assert extract(df).where("text != expected").collect() == []
