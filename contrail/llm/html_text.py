@@ -1,24 +1,24 @@
-"""Main text of web pages, by wrappers learned from pages of the same host.
-
-Pages of one site share a template. Its wrapper is a regular expression without
-alternatives: the tag streams of some of the host's pages are aligned one after
-another; where they disagree, the difference becomes a repeated or an optional
-group, and texts become slots. The wrapper shows which container every page
-has, and the one whose slots carry the text is the article. Each page is then
-read from that container, leaving out menus, adverts and the like inside it.
-
-A host can have several templates, so its pages are grouped by the containers
-they have, and each group has a wrapper of its own. Every page counts: tasks sum
-up what their pages say about each container, and only these sums meet.
+"""Main text of web pages, by wrappers learned from the pages of the same host.
+
+Pages of one site share templates. Elements around a text form its slot, and
+repeated elements share one. Every page counts: tasks sum up what their pages
+say about each container and slot, and only these sums meet.
+
+Pages of a host with the same kinds of container share a wrapper, which names
+the container that holds the article. Each page is read from that container,
+without menus, adverts and the like inside it, and without texts that most pages
+of the host have in the same slot. A page without its container is read by a
+wrapper of its own.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
 from itertools import accumulate
@@ -34,6 +34,8 @@ from contrail.sources.tables import read_table
 # Share of a host's text that its main container has to hold.
 MAIN_SHARE = 0.8
 LONGEST_GROUP = 8
+# A text is part of the template only if so many pages of a host have it in the same place.
+TEMPLATE_PAGES = 3
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -61,7 +63,7 @@ ASIDE_WORDS = set(
     "popup promo promoted related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 TEXT = "#text"
-PARTIAL = "host string, kind long, token string, pages long, held long, headed long, depth long"
+PARTIAL = "host string, kind long, token string, slot long, text long, pages long, held long, headed long, depth long"
 
 
 def digest(*parts: object) -> int:
@@ -193,11 +195,10 @@ def infer_wrapper(pages: list[str]) -> list:
     return wrapper
 
 
-def measure(page: str) -> tuple[set[str], Counter, Counter, dict[str, int]]:
+def measure(tokens: list[tuple[str, str, bool]]) -> tuple[set[str], Counter, Counter, dict[str, int]]:
     """What a page says about its containers: those that its own wrapper has
     outside repeated groups, the text in each (in all under ``TEXT``), which of
     them hold the first heading, and how deep each stands."""
-    tokens = read(page)
     once = {token for token in fold([token for token, _, _ in tokens]) if isinstance(token, str)}
     held, headed, depth = Counter(), Counter(), {}
     inside: list[tuple[str, str]] = []
@@ -232,17 +233,19 @@ def main_container(pages: list[str]) -> str:
     """The container that every page has and that holds their text."""
     always = {token for token in infer_wrapper(pages) if isinstance(token, str)}
     held, headed, depth = Counter(), Counter(), {}
-    for _, text, heading, deep in map(measure, pages):
+    for _, text, heading, deep in map(measure, map(read, pages)):
         held.update(text)
         headed.update(heading)
         depth |= {t: max(n, depth.get(t, 0)) for t, n in deep.items()}
     return choose(always & depth.keys(), held, headed, depth)
 
 
-def main_text(html: str, container: str) -> str:
-    """Blocks of text inside ``container``, one a line; everything if it is empty."""
-    blocks, block, inside, found = [], [], 0, not container
-    for token, value, aside in read(html):
+def blocks(tokens: list[tuple[str, str, bool]], container: str = "") -> Iterator[tuple[int, str]]:
+    """``(slot, text)`` of each block of text inside ``container``, or in the page
+    if it is empty. The slot stands for the elements around the block; nested and
+    neighbouring repeats share one. It is 0 for the title, which is never template text."""
+    block, inside, path = [], 0, [("", 1)]
+    for token, value, aside in [*tokens, ("/", "/", False)]:
         if token == TEXT:
             if not aside and (inside or not container):
                 block.append(value)
@@ -250,16 +253,38 @@ def main_text(html: str, container: str) -> str:
         if value == "br":
             block.append(" ")
         elif value not in INLINE:
-            blocks.append("".join(block))
+            if text := " ".join("".join(block).split()):
+                yield path[-1][1], text
             block = []
+            if token[0] == "/":
+                del path[max(1, len(path) - 1) :]
+            elif value not in EMPTY:
+                path.append((token, path[-1][1] if token == path[-1][0] else step(path[-1][1], token)))
         if inside:  # count elements of the same name, to see where the container ends
             inside += value == container.split(".")[0] and (-1 if token[0] == "/" else 1)
         elif container and token == container and not aside:
-            inside, found = 1, True
-    blocks.append("".join(block))
-    if not found:
-        return main_text(html, main_container([html]))
-    return "\n".join(filter(None, (" ".join(b.split()) for b in blocks)))
+            inside = 1
+
+
+@lru_cache(100_000)
+def step(slot: int, token: str) -> int:
+    return digest(slot, token) if slot and token.split(".")[0] != "h1" else 0
+
+
+def main_text(html: str, container: str, template: Collection[int] = ()) -> str:
+    """Blocks of text inside ``container``, one a line; everything if it is empty.
+
+    Blocks in ``template`` are left out. Where they are most of the text, the
+    page is a copy of others rather than an article in their template, and
+    keeps them."""
+    tokens = read(html)
+    if container and not any(token == container and not aside for token, _, aside in tokens):
+        return main_text(html, main_container([html]), template)
+    found = list(blocks(tokens, container))
+    own = [text for slot, text in found if digest(slot, text) not in template] if len(template) else []
+    if 2 * sum(map(len, own)) < sum(len(text) for _, text in found):
+        own = [text for _, text in found]
+    return "\n".join(own)
 
 
 def structure(html: str) -> str:
@@ -269,20 +294,38 @@ def structure(html: str) -> str:
 
 
 def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Partial wrappers: what the pages of each host and structure say about every container."""
+    """Partial wrappers: what the pages of each host and structure say about every
+    container, and on how many pages each slot, and each text in it, stands."""
     for batch in batches:
         found: dict[tuple, list] = {}
         for host, kind, html in batch.itertuples(index=False):
-            always, held, headed, depth = measure(html)
+            tokens = read(html)
+            always, held, headed, depth = measure(tokens)
             for token in (TEXT, *depth):
-                sums = found.setdefault((host, kind, token), [0, 0, 0, 0])
+                sums = found.setdefault((host, kind, token, 0, 0), [0, 0, 0, 0])
                 sums[0] += token == TEXT or token in always
                 sums[1] += held[token]
                 sums[2] += headed[token]
                 sums[3] = max(sums[3], depth.get(token, 0))
+            texts = {(slot, digest(slot, text)) for slot, text in blocks(tokens) if slot}
+            for slot, text in texts | {(slot, 0) for slot, _ in texts}:
+                # Templates of a host share their slots; pages without a host may have nothing in common.
+                found.setdefault((host, 0 if host else kind, "", slot, text), [0, 0, 0, 0])[0] += 1
         yield pd.DataFrame([(*key, *sums) for key, sums in found.items()], columns=PARTIAL.replace(",", "").split()[::2])
 
 
+def template_texts(merged: DataFrame) -> DataFrame:
+    """``(host, kind, template)``: texts on most of the pages that have their slot."""
+    slots = merged.where("token = '' and text = 0").select("host", "kind", "slot", F.col("pages").alias("all_pages"))
+    return (
+        merged.where("token = '' and text != 0")
+        .join(slots, ["host", "kind", "slot"])
+        .where("2 * pages > all_pages")
+        .groupBy("host", "kind")
+        .agg(F.collect_list("text").alias("template"))
+    )
+
+
 def container_of(wrappers: pd.Series) -> pd.Series:
     """The chosen container of each merged wrapper, a list of ``(token, pages, held, headed, depth)``."""
     chosen = []
@@ -301,7 +344,7 @@ def extract(pages: DataFrame) -> DataFrame:
     other URL count as one more host. A NULL or empty page has an empty text,
     repeated rows each get theirs, and an empty table stays empty."""
     pages = pages.drop("text")
-    host, kind, container = (free_name(pages, name) for name in ("host", "kind", "container"))
+    host, kind, container, template = (free_name(pages, n) for n in ("host", "kind", "container", "template"))
 
     @F.pandas_udf("long")
     def kind_of(html: pd.Series) -> pd.Series:
@@ -310,26 +353,38 @@ def extract(pages: DataFrame) -> DataFrame:
     hosted = pages.withColumn(
         host, F.coalesce(F.lower(F.regexp_extract("url", "//([^/?#]+)", 1)), F.lit(""))
     ).withColumn(kind, kind_of("html"))
-    merged = (
-        hosted.where("html != ''")
-        .select(host, kind, "html")
-        .mapInPandas(learn, PARTIAL)
-        .groupBy("host", "kind", "token")
+    partial = hosted.where("html != ''").select(host, kind, "html").mapInPandas(learn, PARTIAL)
+    merged = cut_lineage(
+        partial.groupBy("host", "kind", "token", "slot", "text")
         .agg(*[F.sum(c).alias(c) for c in ("pages", "held", "headed")], F.max("depth").alias("depth"))
+        .where(f"token != '' or pages >= {TEMPLATE_PAGES}")
     )
     wrappers = (
-        merged.groupBy("host", "kind")
+        merged.where("token != ''")
+        .groupBy("host", "kind")
         .agg(F.collect_list(F.struct("token", "pages", "held", "headed", "depth")).alias("wrapper"))
-        .select(F.col("host").alias(host), F.col("kind").alias(kind), F.pandas_udf(container_of, "string")("wrapper").alias(container))
+        .select("host", F.col("kind").alias("own_kind"), F.pandas_udf(container_of, "string")("wrapper").alias("container"))
+        .withColumn("kind", F.when(F.col("host") == "", F.col("own_kind")).otherwise(0))
+        .join(template_texts(merged), ["host", "kind"], "left")
+        .select(
+            F.col("host").alias(host),
+            F.col("own_kind").alias(kind),
+            F.col("container").alias(container),
+            F.col("template").alias(template),
+        )
     )
 
     @F.pandas_udf("string")
-    def text(html: pd.Series, containers: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h or "", c or "") for h, c in zip(html, containers)], dtype=object)
+    def text(html: pd.Series, containers: pd.Series, templates: pd.Series) -> pd.Series:
+        texts = [
+            main_text(h or "", c or "", () if t is None else frozenset(t.tolist()))
+            for h, c, t in zip(html, containers, templates)
+        ]
+        return pd.Series(texts, dtype=object)
 
     return (
         hosted.join(bounded_broadcast(cut_lineage(wrappers)), [host, kind], "left")
-        .withColumn("text", text("html", container))
+        .withColumn("text", text("html", container, template))
         .select(*[F.col(f"`{c}`") for c in pages.columns], "text")
     )
 

@@ -107,3 +107,15 @@ def test_every_template_of_a_host_has_its_own_container(spark):
     rows.append(("http://a/odd", "<p>odd", "odd"))
     df = spark.createDataFrame(rows + [(None, html, text) for _, html, text in rows], "url string, html string, expected string")
     assert extract(df).where("text != expected").collect() == []
+
+
+def test_template_text_inside_the_article_is_left_out(spark):
+    def page(i):
+        more = "<div class=c7>Read next</div>" if i % 3 else ""
+        return f"<article><h1>Title</h1><p>story {i} {'a b ' * 9}</p>{more}<p>Written by us</p></article>"
+
+    rows = [(f"http://a/{i}", page(i), f"Title\nstory {i} {'a b ' * 9}".strip()) for i in range(12)]
+    copy = f"Title\nstory 1 {'a b ' * 9}".strip() + "\nRead next\nWritten by us"
+    rows += [(f"http://copies/{i}", page(1), copy) for i in range(5)]
+    df = spark.createDataFrame(rows, "url string, html string, expected string")
+    assert extract(df).where("text != expected").collect() == []
