@@ -215,13 +215,8 @@ def near_duplicate_groups(
     an empty table gives an empty result.
     """
     prints = cut_lineage(add_fingerprints(docs, shingle_words))
-    distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min("row_key.doc_id").alias("smallest")))
-    groups = connected_components(similar_fingerprints(distinct.select("fingerprint"), distance))
-    joined = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component")
-    )
-    joined = cut_lineage(joined)
-    names = joined.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    joined = _components(prints, distance)
+    names = _first_rows(joined).select("component", F.col("first.row_key.doc_id").alias("component_id"))
     named = cut_lineage(joined.join(names, "component").select("fingerprint", "component_id"))
     return prints.join(named, "fingerprint").select(
         "row_key.doc_id",
@@ -231,14 +226,28 @@ def near_duplicate_groups(
     )
 
 
+def _components(prints: DataFrame, distance: int) -> DataFrame:
+    """``fingerprint, first, component``: its first row, by ``doc_id`` with NULL last, and its group."""
+    order = F.struct(F.col("row_key.doc_id").isNull().alias("unnamed"), "row_key")
+    distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min(order).alias("first")))
+    groups = connected_components(similar_fingerprints(distinct.select("fingerprint"), distance))
+    joined = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return cut_lineage(joined.select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
+
+
+def _first_rows(components: DataFrame) -> DataFrame:
+    return components.groupBy("component").agg(F.min("first").alias("first"))
+
+
 def keep_one_per_group(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` names their group, with all their columns.
+    """One row of ``docs`` for each group, with all its columns.
 
-    Rows without a ``doc_id`` stay only in groups where no row has one."""
-    groups = near_duplicate_groups(docs, shingle_words, distance)
-    return keep_rows(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    It is the one with the smallest ``doc_id``, and of several texts with that
+    id the one with the smallest hash. Rows without a ``doc_id`` come last."""
+    prints = cut_lineage(add_fingerprints(docs, shingle_words))
+    return keep_rows(docs, _first_rows(_components(prints, distance)).select("first.row_key"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

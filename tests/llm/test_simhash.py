@@ -77,3 +77,12 @@ def test_documents(make_documents):
 def test_empty_table_and_native_hash(spark, make_documents):
     assert near_duplicate_groups(make_documents([])).count() == 0
     assert fingerprint("Hello") == spark.range(1).select(F.xxhash64(F.lit("hello"))).first()[0]
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_one_row_stays_where_ids_are_missing_or_repeated(spark, doc_id):
+    words = " ".join(f"w{i}" for i in range(400))
+    texts = [words, words.upper(), words.title(), "quite another text"]
+    docs = spark.createDataFrame([(doc_id, text) for text in texts], "doc_id long, text string")
+    kept = [r.text.lower() for r in keep_one_per_group(docs).collect()]
+    assert sorted(kept) == ["quite another text", words]
