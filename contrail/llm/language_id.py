@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.batches import parts_of
 from contrail.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -35,6 +36,7 @@ STEPS, RATE, DECAY = 20, 0.15, 1e-6
 BLOCK_WORDS = 128
 RESCALE_EVERY = 8  # steps; factors of e^-30 or more cannot vanish before
 PIECE_CHARS = 300_000
+GROUP_BYTES = 2_000_000  # texts labelled together; a longer text stands alone
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -255,7 +257,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], object)
-        for batch in batches:
+        for batch in parts_of(batches, 1, GROUP_BYTES):
             chance, sizes = label_texts(model, batch.column(1).to_pylist()) if model.languages else (np.zeros((0, 0)), np.zeros(len(batch), np.int64))
             best, score = np.full(len(batch), len(names) - 1), np.zeros(len(batch))
             starts, some = np.cumsum(sizes) - sizes, sizes > 0

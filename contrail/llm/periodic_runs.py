@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.batches import parts_of
 from contrail.sources.tables import read_table
 
 MIN_WORDS = 6
@@ -231,18 +232,6 @@ def search_texts(texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray], list
     return counts, [start - edges[of] - 1, end - start, period], [b" ".join(words) for words in split]
 
 
-def groups_of(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
-    """Slices of ``texts`` that hold about ``most_bytes``."""
-    first, held = 0, 0
-    for i, size in enumerate(pa.compute.binary_length(texts).to_pylist()):
-        if held and held + (size or 0) > most_bytes:
-            yield first, i
-            first, held = i, 0
-        held += size or 0
-    if len(texts) > first:
-        yield first, len(texts)
-
-
 def find_runs(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """``doc_id``, ``runs`` and ``collapsed`` for each row of ``docs``.
 
@@ -255,14 +244,12 @@ def find_runs(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
     empty table gives an empty result."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, last in groups_of(batch.column(1), group_bytes):
-                part = batch.slice(first, last - first)
-                counts, columns, collapsed = search_texts([text or b"" for text in part.column(1).to_pylist()])
-                offsets = pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32))
-                lists = [pa.ListArray.from_arrays(offsets, pa.array(c.astype(np.int64))) for c in columns]
-                texts = pa.array(collapsed, pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([part.column(0), *lists, texts], ["id", "start", "length", "period", "collapsed"])
+        for part in parts_of(batches, 1, group_bytes):
+            counts, columns, collapsed = search_texts([text or b"" for text in part.column(1).to_pylist()])
+            offsets = pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32))
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(c.astype(np.int64))) for c in columns]
+            texts = pa.array(collapsed, pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([part.column(0), *lists, texts], ["id", "start", "length", "period", "collapsed"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     lists = "start array<long>, length array<long>, period array<long>"
