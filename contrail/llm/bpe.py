@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 
@@ -34,6 +35,9 @@ CHUNK_MASK = np.uint32(1023)  # a cut about every 1024 bytes
 STORED_TOKENS = 4_000_000  # per task, four bytes each
 ROWS_AT_ONCE = 256
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as the pattern above sees it, in stretches too long to be matched by it.
+LONGEST_BLANK = 10_000
+LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONGEST_BLANK)
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -57,6 +61,7 @@ class Tokenizer:
         }
         self.tokens = {i: token for token, i in ranks.items()} | {i: t.encode() for t, i in special.items()}
         self._bpe = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self._piece = tiktoken.Encoding("piece", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
         self._special = set(special)
         self._chunks: dict[bytes, array] = {}
         self._stored, self._most = 0, stored_tokens
@@ -83,7 +88,16 @@ class Tokenizer:
         return b"".join([self.tokens[i] for i in ids]).decode("utf-8", "replace")
 
     def _encoded(self, data: bytes) -> list[int]:
-        return self._bpe.encode(data.decode(), allowed_special=self._special) if data else []
+        text, ids, at = data.decode(), [], 0
+        for blank in LONG_BLANK.finditer(text) if len(text) >= LONGEST_BLANK else ():
+            # The last blank belongs to the word behind it, unless there is none.
+            end = blank.end()
+            if end < len(text) and not text.startswith(tuple(self._special), end):
+                end -= 1
+            ids += self._bpe.encode(text[at : blank.start()], allowed_special=self._special)
+            ids += self._piece.encode(text[blank.start() : end])
+            at = end
+        return ids + self._bpe.encode(text[at:], allowed_special=self._special)
 
     def _reused(self, chunk: bytes) -> array:
         ids = self._chunks.get(chunk)

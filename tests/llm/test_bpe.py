@@ -41,6 +41,13 @@ def test_equals_encoding_of_whole_text(whole, stored):
         assert tokenizer.decode(expected) == whole.decode(expected, skip_special_tokens=False) == text
 
 
+def test_endless_white_space(whole):
+    """Stretches too long for a pattern with a look-ahead, before a word, a special token or nothing."""
+    tokenizer, n = chunked(), 1_500_001
+    for text in (" " * n, "\t" * n + "x", "\n" * n + " x", "a b" + "\n" * n + "<|endoftext|>", ("\u3000\n " * 20_000 + "é") * 3):
+        assert tokenizer.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_shared_passages_share_chunks():
     assert len(chunk_cuts(SHARED.encode())) > 5
     tokenizer = chunked()
