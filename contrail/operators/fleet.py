@@ -112,7 +112,7 @@ def missed_connections(legs: DataFrame, shortest: int = 40, longest: int = 180,
         F.floor(F.col("_departs") / slot).alias("_slot"),
     )
     pairs = inbound.join(outbound, ["airline_code", "airport_code", "_slot"]).where(
-        F.col("_departs").between(F.col("_earliest"), F.col("_latest")) & (F.col("_goes_to") != F.col("_came_from"))
+        F.col("_departs").between(F.col("_earliest"), F.col("_latest")) & ~is_true(F.col("_goes_to") == F.col("_came_from"))
     )
     broken = (
         is_true(F.col("_in_cancelled")) | is_true(F.col("_out_cancelled"))

@@ -32,7 +32,7 @@ WITH leg AS (SELECT DISTINCT ON (leg_id) * FROM fleet_legs), pair AS (
     i.cancelled OR o.cancelled OR i.actual_arrival IS NULL OR o.actual_departure IS NULL AS broken,
     o.actual_departure < i.actual_arrival + INTERVAL 20 MINUTE AS late
   FROM leg i JOIN leg o ON upper(i.airline_code) = upper(o.airline_code) AND upper(i.destination) = upper(o.origin)
-  WHERE upper(o.destination) <> upper(i.origin)
+  WHERE upper(o.destination) IS DISTINCT FROM upper(i.origin)
     AND o.scheduled_departure BETWEEN i.scheduled_arrival + INTERVAL 40 MINUTE AND i.scheduled_arrival + INTERVAL 180 MINUTE
 )
 SELECT airline_code, airport_code, count(*) AS connections, count(*) FILTER (broken) AS broken,

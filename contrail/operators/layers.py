@@ -8,6 +8,8 @@ included) so the layers reconcile with the raw count.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,11 +34,11 @@ from contrail.session import MAX_BROADCAST_ROWS
 # ---------------------------------------------------------------- bronze
 
 
-def select_required(raw: DataFrame) -> DataFrame:
+def select_required(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """The 35 raw columns bronze keeps, plus ``_corrupt_record`` (NULL when
-    the input has none)."""
+    the input has none) and ``extra`` ones."""
     corrupt = F.col(CORRUPT_COLUMN) if CORRUPT_COLUMN in raw.columns else F.lit(None).cast("string")
-    return raw.select(*BRONZE_KEPT_COLUMNS, corrupt.alias(CORRUPT_COLUMN))
+    return raw.select(*BRONZE_KEPT_COLUMNS, corrupt.alias(CORRUPT_COLUMN), *extra)
 
 
 def add_partition_columns(df: DataFrame) -> DataFrame:
@@ -46,11 +48,12 @@ def add_partition_columns(df: DataFrame) -> DataFrame:
     return df.withColumns({"year": F.year(d), "month": F.month(d)})
 
 
-def bronze_flights(raw: DataFrame) -> DataFrame:
+def bronze_flights(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Bronze: kept raw columns, row-level quality flags and partition
-    columns, in one projection. No row is removed."""
+    columns, in one projection. No row is removed. ``extra`` names further raw
+    columns to keep, at the end."""
     d = parse_iso_date("FlightDate")
-    kept = select_required(raw)
+    kept = select_required(raw, extra)
     return kept.select(
         *BRONZE_KEPT_COLUMNS,
         CORRUPT_COLUMN,
@@ -60,6 +63,7 @@ def bronze_flights(raw: DataFrame) -> DataFrame:
         out_of_range_flag("Distance", 1, 10000).alias("is_domestic_flag"),
         F.year(d).alias("year"),
         F.month(d).alias("month"),
+        *extra,
     )
 
 

@@ -81,6 +81,15 @@ def _described(spark: SparkSession, table: str, entry: str, clause: str = "") ->
     return next((r[1] for r in rows if r[0] == entry), None)
 
 
+def stored_folders(spark: SparkSession, table: str, by: Sequence[str]) -> dict[tuple, str]:
+    """Folder of each partition of ``table`` that has files, by its values as text."""
+    found = {}
+    for file in spark.table(table).inputFiles():
+        folder = unquote(file).rsplit("/", 1)[0]
+        found[_partition_values("/".join(folder.split("/")[-len(by) :]))] = folder
+    return found
+
+
 def replace_partitions(
     df: DataFrame, name: str, root: str, by: Sequence[str], periods: Sequence[tuple], fmt: str = "parquet"
 ) -> str:
@@ -88,40 +97,29 @@ def replace_partitions(
     partitions ``periods``, and return the version's name.
 
     A listed period without rows ends up empty. All other partitions keep their
-    stored files. Readers see the version after :func:`switch_table`.
+    stored files. Columns may be added or get a wider type: stored rows read NULL
+    in columns that ``df`` adds, and its rows in those it lacks. Readers see the
+    version after :func:`switch_table`.
     """
     spark = df.sparkSession
     current = current_version(spark, name)
-    version, _ = write_version(df, name, root, by, fmt)
+    stored = spark.table(current).schema
+    lacking = {f.name: F.lit(None).cast(f.dataType) for f in stored if f.name not in df.columns}
+    df = df.withColumns(lacking) if lacking else df
+    order = [f.name for f in stored if f.name not in by]
+    version, _ = write_version(df.select(*order, *[c for c in df.columns if c not in order]), name, root, by, fmt)
     fields = [spark.table(version).schema[c] for c in by]
     replaced = {tuple(None if v is None else str(v) for v in period) for period in periods}
-    kept = []
-    for (shown,) in spark.sql(f"SHOW PARTITIONS {_quote(current)}").collect():
-        values = _partition_values(shown)
-        if values not in replaced:
-            clause = f"PARTITION ({_partition_spec(values, fields)})"
-            kept.append(f"{clause} LOCATION '{_described(spark, current, 'Location', clause)}'")
+    kept = [
+        f"PARTITION ({_partition_spec(values, fields)}) LOCATION '{folder}'"
+        for values, folder in stored_folders(spark, current, by).items()
+        if values not in replaced
+    ]
     if kept:
         spark.sql(f"ALTER TABLE {_quote(version)} ADD {' '.join(kept)}")
     return version
 
 
-def write_clustered(
-    df: DataFrame, path: str, by: Sequence[str], sort_by: Sequence[str], fmt: str = "parquet"
-) -> None:
-    """Write a new dataset partitioned by ``by`` with each file sorted on
-    ``sort_by``, so Parquet min/max statistics let later filters on those
-    columns skip row groups."""
-    (
-        df.hint("rebalance", *by)
-        .sortWithinPartitions(*by, *sort_by)
-        .write.format(fmt)
-        .mode("errorifexists")
-        .partitionBy(*by)
-        .save(path)
-    )
-
-
 def register_external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
     """Name existing files as a table if not yet named, and load its partitions."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} USING {fmt} LOCATION '{path}'")
@@ -180,17 +178,21 @@ def write_version(
     partition_by: Sequence[str] | None = None,
     fmt: str = "parquet",
     label: str | None = None,
+    balanced: bool = True,
 ) -> tuple[str, str]:
     """Write ``df`` as a new version of table ``name`` that readers do not see
     yet. Returns the version's name and its folder.
 
+    Large partitions are split into files of even size, unless ``balanced`` is
+    false, which writes the rows in the partitions that ``df`` has.
+
     ``label`` is appended to the folder name, which lets a table carry one fact
     about its rows (such as the last day applied) that changes together with them.
     """
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     suffix = f"--{label}" if label else ""
     path = f"{root.rstrip('/')}/{name}/snapshot={stamp}-{run_id()[:12]}{suffix}"
-    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.format(fmt).mode("errorifexists")
+    writer = (df.hint("rebalance", *partition_by) if partition_by and balanced else df).write.format(fmt).mode("errorifexists")
     (writer.partitionBy(*partition_by) if partition_by else writer).save(path)
     return create_version(df.sparkSession, name, df.schema, path, partition_by or (), fmt), path
 
