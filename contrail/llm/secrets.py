@@ -31,9 +31,28 @@ EVIDENCE = 15.0
 TRAINING_DOCUMENTS = 1000
 # Weight of overall frequencies against those after one character, in observations.
 BACKED_OFF = 20
+RANDOM_PLACE = 3  # behind the kinds of the fixed patterns
 SPANS = "array<struct<start:int,place:int,end:int,kind:string>>"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each entry of an array combined with all before it.
+
+    Entries are combined with those 1, 2, 4, ... places before, so an array of
+    a million entries takes twenty steps and no result is copied for each entry."""
+    steps = F.array(*[F.lit(2**i) for i in range(31)])
+
+    def add(sums: Column, step: Column) -> Column:
+        return F.transform(sums, lambda v, i: F.when(i < step, v).otherwise(combine(v, F.get(sums, i - step))))
+
+    return once(values, lambda v: F.aggregate(F.filter(steps, lambda s: s < F.size(v)), v, add))
+
+
 def find(text: Column, place: int, kind: str, pattern: str, wanted: Callable[[Column], Column]) -> Column:
     """Spans of the leftmost non-overlapping matches of ``pattern`` that are ``wanted``.
 
@@ -43,30 +62,47 @@ def find(text: Column, place: int, kind: str, pattern: str, wanted: Callable[[Co
     steps = F.zip_with(
         F.transform(F.split(text, pattern, -1), F.length),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")),
-    )
-    found = F.aggregate(
-        F.filter(steps, lambda s: s["match"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,match:string>>").alias("found")),
-        lambda so_far, s: F.struct(
-            (so_far["at"] + s["gap"] + F.length(s["match"])).alias("at"),
-            F.concat(
-                so_far["found"],
-                F.array(F.struct((so_far["at"] + s["gap"]).alias("start"), s["match"].alias("match"))),
-            ).alias("found"),
-        ),
-        lambda so_far: so_far["found"],
+        lambda gap, match: F.struct((gap + F.length(match)).alias("length"), match.alias("match")),
     )
-    spans = F.transform(
-        F.filter(found, lambda m: wanted(m["match"])),
-        lambda m: F.struct(
-            m["start"].alias("start"),
-            F.lit(place).alias("place"),
-            (m["start"] + F.length(m["match"])).alias("end"),
-            F.lit(kind).alias("kind"),
-        ),
-    )
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPANS))
+
+    def spans(steps: Column) -> Column:
+        ends = running(F.transform(steps, lambda s: s["length"]), lambda a, b: a + b)
+        found = F.zip_with(steps, ends, lambda s, end: F.struct(s["match"].alias("match"), end.alias("end")))
+        return F.transform(
+            F.filter(found, lambda m: wanted(m["match"])),
+            lambda m: F.struct(
+                (m["end"] - F.length(m["match"])).alias("start"),
+                F.lit(place).alias("place"),
+                m["end"].alias("end"),
+                F.lit(kind).alias("kind"),
+            ),
+        )
+
+    found = once(F.filter(steps, lambda s: s["match"].isNotNull()), spans)
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPANS))
+
+
+def apart(base: Column, added: Column) -> Column:
+    """The ``added`` spans that overlap none of ``base``.
+
+    Among all spans by start, one is apart when those of ``base`` before it have
+    ended and none behind it begins inside."""
+    in_base = lambda span: span["place"] < RANDOM_PLACE
+
+    def choose(spans: Column) -> Column:
+        ended = running(F.transform(spans, lambda s: F.when(in_base(s), s["end"]).otherwise(0)), F.greatest)
+        backwards = F.transform(F.reverse(spans), lambda s: F.when(in_base(s), s["start"]).otherwise(2**31 - 1))
+        begins = F.reverse(running(backwards, F.least))
+        bounds = F.zip_with(ended, begins, lambda e, b: F.struct(e.alias("ended"), b.alias("begins")))
+        free = F.zip_with(
+            spans,
+            bounds,
+            lambda s, b: F.when(~in_base(s) & (b["ended"] <= s["start"]) & (s["end"] <= b["begins"]), s),
+        )
+        return F.filter(free, lambda s: s.isNotNull())
+
+    mixed = (F.size(base) > 0) & (F.size(added) > 0)
+    return F.when(mixed, once(F.sort_array(F.concat(base, added)), choose)).otherwise(added)
 
 
 def train(samples: DataFrame) -> list[float]:
@@ -157,13 +193,12 @@ def find_secrets(docs: DataFrame, model: list[float]) -> DataFrame:
         find(text, 1, "access", ACCESS, lambda m: F.lit(True)),
         find(text, 2, "hex", HEX, lambda m: F.lit(True)),
     )
-    random = find(text, 3, "random", RANDOM, lambda m: evidence(m, model) >= EVIDENCE)
+    random = find(text, RANDOM_PLACE, "random", RANDOM, lambda m: evidence(m, model) >= EVIDENCE)
     # Exploding one element gives columns that are computed once, however often they are used.
     docs = docs.drop("base", "added")
     both = docs.select("*", F.explode(F.array(F.struct(F.sort_array(base).alias("base"), random.alias("added")))).alias("added"))
-    apart = lambda one: ~F.exists("added.base", lambda b: (b["start"] < one["end"]) & (one["start"] < b["end"]))
     return both.select(
-        *[F.col(f"`{c}`") for c in docs.columns], "added.base", F.filter("added.added", apart).alias("added")
+        *[F.col(f"`{c}`") for c in docs.columns], "added.base", apart(F.col("added.base"), F.col("added.added")).alias("added")
     )
 
 
