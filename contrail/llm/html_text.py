@@ -1,27 +1,29 @@
-"""Main text of web pages, by wrappers learned from the pages of the same host.
-
-Pages of one site share templates. Elements around a text form its slot, and
-repeated elements share one. Every page counts: tasks sum up what their pages
-say about each container and slot, and only these sums meet.
-
-Pages of a host with the same kinds of container share a wrapper, which names
-the container that holds the article. Each page is read from that container,
-without menus, adverts and the like inside it, and without texts that most pages
-of the host have in the same slot. A page without its container is read by a
-wrapper of its own.
+"""Main text of web pages, by wrappers inferred from the pages of the same host.
+
+Pages of one site share templates. The containers, headings and texts of a
+page form a stream; streams of pages with the same kinds of container are
+aligned one after another into a wrapper. What repeats becomes a repeated group,
+what only some pages have becomes optional, and texts become slots. Tasks align
+the pages they see, and their wrappers are aligned in turn.
+
+Each page is then read from the container that its wrapper has on every page and
+whose slots hold the text. All text in it belongs to the article, however often
+it comes again elsewhere, except in elements that are marked as menus, adverts
+and the like. A page without its container is read by a wrapper of its own.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
-from functools import lru_cache
+from functools import lru_cache, reduce
 from hashlib import blake2b
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +36,9 @@ from contrail.sources.tables import read_table
 # Share of a host's text that its main container has to hold.
 MAIN_SHARE = 0.8
 LONGEST_GROUP = 8
-# A text is part of the template only if so many pages of a host have it in the same place.
-TEMPLATE_PAGES = 3
+# Wrappers longer than this forget what is optional. Of so many partial ones each, larger ones are made.
+LONGEST_WRAPPER = 2000
+MERGED_AT_ONCE = 64
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -54,6 +57,7 @@ INLINE = set(
 )
 CONTAINERS = set("body main article section div td center".split())
 HEADINGS = {"h1", "h2", "h3"}
+NEVER_ASIDE = {"html", "head", "body", "h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements, and words in class, id or role, that mark what is not the article.
 ASIDE_ONLY = set("nav footer aside button dialog menu".split())
 ASIDE_TAGS = ASIDE_ONLY | {"form"}
@@ -62,14 +66,21 @@ ASIDE_WORDS = set(
     "consent contentinfo cookie cookies disqus footer form masthead menu modal nav navbar navigation newsletter notice "
     "popup promo promoted related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that say nothing about what an element holds.
+PLAIN_WORDS = set(
+    "area bar block bottom box btn container content current fixed for global group head header holder icons inner item "
+    "items left link links list lower main of outer page panel post posts primary right row secondary section site small "
+    "sticky the top upper wide with wrap wrapper".split()
+)
 TEXT = "#text"
-PARTIAL = "host string, kind long, token string, slot long, text long, pages long, held long, headed long, depth long"
+# Tokens with whether every page has them. A token can be a repeated group, as ``("+", tokens)``.
+Wrapper = list[tuple[object, bool]]
+PARTIAL = "host string, kind long, token string, wrapper string, held long, headed long, depth long"
 
 
-def digest(*parts: object) -> int:
-    """64 bits that stand for ``parts``, the same in every process."""
-    joined = "\0".join(map(str, parts)).encode("utf-8", "surrogatepass")
-    return int.from_bytes(blake2b(joined, digest_size=8).digest(), "big", signed=True)
+def digest(text: str) -> int:
+    """64 bits that stand for ``text``, the same in every process."""
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
 
 
 def names_in(attributes: str) -> str:
@@ -77,6 +88,17 @@ def names_in(attributes: str) -> str:
     return re.sub(r"\d+", "0", " ".join("".join(m) for m in NAMES.findall(attributes)).lower())
 
 
+@lru_cache(100_000)
+def names_aside(names: str) -> bool:
+    """Whether one of an element's names marks it as something beside the
+    article: ``site-footer`` does, ``search-algorithms`` names a subject."""
+    for name in names.split():
+        words = {w for w in re.split(r"[\W\d_]+", name) if w}
+        if words & ASIDE_WORDS and words <= ASIDE_WORDS | PLAIN_WORDS:
+            return True
+    return False
+
+
 def token_of(name: str, words: str) -> str:
     return f"{name}.{words}" if words else name
 
@@ -132,8 +154,8 @@ def read(html: str) -> list[tuple[str, str, bool]]:
         if not mark["end"]:
             words = names_in(mark["attributes"])
             if name not in EMPTY:
-                apart = name in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(re.split(r"[\W_]+", words))
-                open_tags.append(Element(name, apart and name not in ("html", "head", "body"), len(tokens), size))
+                apart = name in ASIDE_TAGS or (name not in NEVER_ASIDE and names_aside(words))
+                open_tags.append(Element(name, apart, len(tokens), size))
                 elements.append(open_tags[-1])
                 if name in HEADINGS and all(name != e.name for e in open_tags[:-1]):
                     headings.append((len(tokens), list(open_tags)))
@@ -173,33 +195,55 @@ def fold(tokens: list) -> list:
     return folded
 
 
-def align(wrapper: list, page: list) -> list:
-    """A wrapper for both: what only one of them has becomes optional, as ``("?", group)``."""
-    merged: list = []
-    for kind, a, b, c, d in SequenceMatcher(None, wrapper, page, autojunk=False).get_opcodes():
+def stream(tokens: list[tuple[str, str, bool]]) -> Wrapper:
+    """A page's containers, headings and texts, as a wrapper that fits this page alone."""
+    seen: list[str] = []
+    for token, value, _ in tokens:
+        if value in CONTAINERS or value in HEADINGS:
+            seen.append(token)
+        elif token == TEXT and seen[-1:] != [TEXT] and not value.isspace():
+            seen.append(TEXT)
+    return [(token, True) for token in fold(seen)]
+
+
+def align(one: Wrapper, two: Wrapper) -> Wrapper:
+    """A wrapper for the pages of both: what only one of them has becomes optional."""
+    merged: Wrapper = []
+    for kind, a, b, c, d in SequenceMatcher(None, [t for t, _ in one], [t for t, _ in two], autojunk=False).get_opcodes():
         if kind == "equal":
-            merged += wrapper[a:b]
-            continue
-        for group in (wrapper[a:b], page[c:d]):
-            options = [g for g in group if isinstance(g, tuple) and g[0] == "?"]
-            merged += options if len(options) == len(group) else [("?", tuple(group))]
-    return merged
-
-
-def infer_wrapper(pages: list[str]) -> list:
-    """Align the tag streams of ``pages`` one after another."""
-    streams = [fold([token for token, _, _ in read(page)]) for page in pages]
-    wrapper = streams[0]
-    for stream in streams[1:]:
-        wrapper = align(wrapper, stream)
-    return wrapper
-
-
-def measure(tokens: list[tuple[str, str, bool]]) -> tuple[set[str], Counter, Counter, dict[str, int]]:
-    """What a page says about its containers: those that its own wrapper has
-    outside repeated groups, the text in each (in all under ``TEXT``), which of
-    them hold the first heading, and how deep each stands."""
-    once = {token for token in fold([token for token, _, _ in tokens]) if isinstance(token, str)}
+            merged += [(t, always and also) for (t, always), (_, also) in zip(one[a:b], two[c:d])]
+        else:
+            merged += [(t, False) for t, _ in one[a:b] + two[c:d]]
+    return merged if len(merged) <= LONGEST_WRAPPER else [part for part in merged if part[1]]
+
+
+def infer_wrapper(wrappers: Iterable[Wrapper]) -> Wrapper:
+    """Align ``wrappers`` one after another; equal ones count once."""
+    distinct = {json.dumps(w): w for w in wrappers}
+    return reduce(align, [distinct[key] for key in sorted(distinct)])
+
+
+def shown(wrapper: Wrapper) -> str:
+    """The wrapper as an expression: ``( )+`` repeats, ``( )?`` is optional."""
+
+    def group(token) -> str:
+        return token if isinstance(token, str) else f"({' '.join(map(group, token[1]))})+"
+
+    parts = []
+    for always, some in groupby(wrapper, key=lambda part: part[1]):
+        text = " ".join(group(token) for token, _ in some)
+        parts.append(text if always else f"({text})?")
+    return " ".join(parts)
+
+
+def on_every_page(wrapper: Wrapper) -> set[str]:
+    """Tokens that are neither optional nor in a repeated group."""
+    return {token for token, always in wrapper if always and isinstance(token, str)}
+
+
+def measure(tokens: list[tuple[str, str, bool]]) -> tuple[Counter, Counter, dict[str, int]]:
+    """What a page says about its containers: the text in each (in all under
+    ``TEXT``), which of them hold the first heading, and how deep each stands."""
     held, headed, depth = Counter(), Counter(), {}
     inside: list[tuple[str, str]] = []
     for token, value, aside in tokens:
@@ -215,7 +259,7 @@ def measure(tokens: list[tuple[str, str, bool]]) -> tuple[set[str], Counter, Cou
             inside.append((token, value))
             if not aside:
                 depth[token] = max(depth.get(token, 0), len(inside))
-    return once & depth.keys(), held, headed, depth
+    return held, headed, depth
 
 
 def choose(always: Iterable[str], held: dict, headed: dict, depth: dict) -> str:
@@ -231,20 +275,19 @@ def choose(always: Iterable[str], held: dict, headed: dict, depth: dict) -> str:
 
 def main_container(pages: list[str]) -> str:
     """The container that every page has and that holds their text."""
-    always = {token for token in infer_wrapper(pages) if isinstance(token, str)}
+    read_pages = [read(page) for page in pages]
+    always = on_every_page(infer_wrapper(map(stream, read_pages)))
     held, headed, depth = Counter(), Counter(), {}
-    for _, text, heading, deep in map(measure, map(read, pages)):
+    for text, heading, deep in map(measure, read_pages):
         held.update(text)
         headed.update(heading)
         depth |= {t: max(n, depth.get(t, 0)) for t, n in deep.items()}
     return choose(always & depth.keys(), held, headed, depth)
 
 
-def blocks(tokens: list[tuple[str, str, bool]], container: str = "") -> Iterator[tuple[int, str]]:
-    """``(slot, text)`` of each block of text inside ``container``, or in the page
-    if it is empty. The slot stands for the elements around the block; nested and
-    neighbouring repeats share one. It is 0 for the title, which is never template text."""
-    block, inside, path = [], 0, [("", 1)]
+def blocks(tokens: list[tuple[str, str, bool]], container: str = "") -> Iterator[str]:
+    """The blocks of text inside ``container``, or in the page if it is empty."""
+    block, inside = [], 0
     for token, value, aside in [*tokens, ("/", "/", False)]:
         if token == TEXT:
             if not aside and (inside or not container):
@@ -254,37 +297,20 @@ def blocks(tokens: list[tuple[str, str, bool]], container: str = "") -> Iterator
             block.append(" ")
         elif value not in INLINE:
             if text := " ".join("".join(block).split()):
-                yield path[-1][1], text
+                yield text
             block = []
-            if token[0] == "/":
-                del path[max(1, len(path) - 1) :]
-            elif value not in EMPTY:
-                path.append((token, path[-1][1] if token == path[-1][0] else step(path[-1][1], token)))
         if inside:  # count elements of the same name, to see where the container ends
             inside += value == container.split(".")[0] and (-1 if token[0] == "/" else 1)
         elif container and token == container and not aside:
             inside = 1
 
 
-@lru_cache(100_000)
-def step(slot: int, token: str) -> int:
-    return digest(slot, token) if slot and token.split(".")[0] != "h1" else 0
-
-
-def main_text(html: str, container: str, template: Collection[int] = ()) -> str:
-    """Blocks of text inside ``container``, one a line; everything if it is empty.
-
-    Blocks in ``template`` are left out. Where they are most of the text, the
-    page is a copy of others rather than an article in their template, and
-    keeps them."""
+def main_text(html: str, container: str) -> str:
+    """Blocks of text inside ``container``, one a line; everything if it is empty."""
     tokens = read(html)
     if container and not any(token == container and not aside for token, _, aside in tokens):
-        return main_text(html, main_container([html]), template)
-    found = list(blocks(tokens, container))
-    own = [text for slot, text in found if digest(slot, text) not in template] if len(template) else []
-    if 2 * sum(map(len, own)) < sum(len(text) for _, text in found):
-        own = [text for _, text in found]
-    return "\n".join(own)
+        return main_text(html, main_container([html]))
+    return "\n".join(blocks(tokens, container))
 
 
 def structure(html: str) -> str:
@@ -294,49 +320,71 @@ def structure(html: str) -> str:
 
 
 def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Partial wrappers: what the pages of each host and structure say about every
-    container, and on how many pages each slot, and each text in it, stands."""
+    """For each host and structure in a task, the wrapper of its pages, and what
+    they say about every container."""
     for batch in batches:
+        wrappers: dict[tuple, dict[str, Wrapper]] = {}
         found: dict[tuple, list] = {}
         for host, kind, html in batch.itertuples(index=False):
             tokens = read(html)
-            always, held, headed, depth = measure(tokens)
+            page = stream(tokens)
+            wrappers.setdefault((host, kind), {})[json.dumps(page)] = page
+            held, headed, depth = measure(tokens)
             for token in (TEXT, *depth):
-                sums = found.setdefault((host, kind, token, 0, 0), [0, 0, 0, 0])
-                sums[0] += token == TEXT or token in always
-                sums[1] += held[token]
-                sums[2] += headed[token]
-                sums[3] = max(sums[3], depth.get(token, 0))
-            texts = {(slot, digest(slot, text)) for slot, text in blocks(tokens) if slot}
-            for slot, text in texts | {(slot, 0) for slot, _ in texts}:
-                # Templates of a host share their slots; pages without a host may have nothing in common.
-                found.setdefault((host, 0 if host else kind, "", slot, text), [0, 0, 0, 0])[0] += 1
-        yield pd.DataFrame([(*key, *sums) for key, sums in found.items()], columns=PARTIAL.replace(",", "").split()[::2])
-
-
-def template_texts(merged: DataFrame) -> DataFrame:
-    """``(host, kind, template)``: texts on most of the pages that have their slot."""
-    slots = merged.where("token = '' and text = 0").select("host", "kind", "slot", F.col("pages").alias("all_pages"))
-    return (
-        merged.where("token = '' and text != 0")
-        .join(slots, ["host", "kind", "slot"])
-        .where("2 * pages > all_pages")
-        .groupBy("host", "kind")
-        .agg(F.collect_list("text").alias("template"))
-    )
+                sums = found.setdefault((host, kind, token, None), [0, 0, 0])
+                sums[0] += held[token]
+                sums[1] += headed[token]
+                sums[2] = max(sums[2], depth.get(token, 0))
+        rows = [(*key, *sums) for key, sums in found.items()]
+        rows += [(*key, "", json.dumps(infer_wrapper(pages.values())), 0, 0, 0) for key, pages in wrappers.items()]
+        yield pd.DataFrame(rows, columns=PARTIAL.replace(",", "").split()[::2])
+
+
+def parsed(wrapper: str) -> Wrapper:
+    """A wrapper from its JSON text, which writes groups as lists."""
+    token_from = lambda t: t if isinstance(t, str) else (t[0], tuple(map(token_from, t[1])))
+    return [(token_from(token), always) for token, always in json.loads(wrapper)]
+
+
+def merge(wrappers: pd.Series) -> pd.Series:
+    """One wrapper from each list of partial ones."""
+    return pd.Series([json.dumps(infer_wrapper(map(parsed, partial))) for partial in wrappers], dtype=object)
 
 
-def container_of(wrappers: pd.Series) -> pd.Series:
-    """The chosen container of each merged wrapper, a list of ``(token, pages, held, headed, depth)``."""
+def container_of(wrappers: pd.Series, containers: pd.Series) -> pd.Series:
+    """The container chosen by each wrapper, given a list of ``(token, held, headed, depth)``."""
     chosen = []
-    for wrapper in wrappers:
-        rows = {row["token"]: row for row in wrapper}
-        pages, held, headed, depth = ({t: r[k] for t, r in rows.items()} for k in ("pages", "held", "headed", "depth"))
+    for wrapper, measured in zip(wrappers, containers):
+        held, headed, depth = ({row["token"]: row[k] for row in measured} for k in ("held", "headed", "depth"))
         del depth[TEXT]
-        chosen.append(choose([t for t in depth if pages[t] == pages[TEXT]], held, headed, depth))
+        chosen.append(choose(on_every_page(parsed(wrapper)) & depth.keys(), held, headed, depth))
     return pd.Series(chosen, dtype=object)
 
 
+def infer_wrappers(pages: DataFrame) -> DataFrame:
+    """``host, kind, container`` from ``host, kind, html``.
+
+    Equal partial wrappers are kept once, and the others are aligned in groups
+    first, so that no task gets those of all tasks."""
+    partial = cut_lineage(pages.mapInPandas(learn, PARTIAL))
+    merged = partial.where("token = ''").select("host", "kind", "wrapper").distinct()
+    for group in (F.pmod(F.xxhash64("wrapper"), F.lit(MERGED_AT_ONCE)), F.lit(0)):
+        merged = (
+            merged.groupBy("host", "kind", group.alias("part"))
+            .agg(F.collect_list("wrapper").alias("wrappers"))
+            .select("host", "kind", F.pandas_udf(merge, "string")("wrappers").alias("wrapper"))
+        )
+    measured = (
+        partial.where("token != ''")
+        .groupBy("host", "kind", "token")
+        .agg(F.sum("held").alias("held"), F.sum("headed").alias("headed"), F.max("depth").alias("depth"))
+        .groupBy("host", "kind")
+        .agg(F.collect_list(F.struct("token", "held", "headed", "depth")).alias("containers"))
+    )
+    container = F.pandas_udf(container_of, "string")("wrapper", "containers")
+    return merged.join(measured, ["host", "kind"]).select("host", "kind", container.alias("container"))
+
+
 def extract(pages: DataFrame) -> DataFrame:
     """``pages`` (``url, html``) with a column ``text``, which replaces one of that name.
 
@@ -344,7 +392,7 @@ def extract(pages: DataFrame) -> DataFrame:
     other URL count as one more host. A NULL or empty page has an empty text,
     repeated rows each get theirs, and an empty table stays empty."""
     pages = pages.drop("text")
-    host, kind, container, template = (free_name(pages, n) for n in ("host", "kind", "container", "template"))
+    host, kind, container = (free_name(pages, n) for n in ("host", "kind", "container"))
 
     @F.pandas_udf("long")
     def kind_of(html: pd.Series) -> pd.Series:
@@ -353,38 +401,15 @@ def extract(pages: DataFrame) -> DataFrame:
     hosted = pages.withColumn(
         host, F.coalesce(F.lower(F.regexp_extract("url", "//([^/?#]+)", 1)), F.lit(""))
     ).withColumn(kind, kind_of("html"))
-    partial = hosted.where("html != ''").select(host, kind, "html").mapInPandas(learn, PARTIAL)
-    merged = cut_lineage(
-        partial.groupBy("host", "kind", "token", "slot", "text")
-        .agg(*[F.sum(c).alias(c) for c in ("pages", "held", "headed")], F.max("depth").alias("depth"))
-        .where(f"token != '' or pages >= {TEMPLATE_PAGES}")
-    )
-    wrappers = (
-        merged.where("token != ''")
-        .groupBy("host", "kind")
-        .agg(F.collect_list(F.struct("token", "pages", "held", "headed", "depth")).alias("wrapper"))
-        .select("host", F.col("kind").alias("own_kind"), F.pandas_udf(container_of, "string")("wrapper").alias("container"))
-        .withColumn("kind", F.when(F.col("host") == "", F.col("own_kind")).otherwise(0))
-        .join(template_texts(merged), ["host", "kind"], "left")
-        .select(
-            F.col("host").alias(host),
-            F.col("own_kind").alias(kind),
-            F.col("container").alias(container),
-            F.col("template").alias(template),
-        )
-    )
+    wrappers = infer_wrappers(hosted.where("html != ''").select(F.col(host).alias("host"), F.col(kind).alias("kind"), "html"))
 
     @F.pandas_udf("string")
-    def text(html: pd.Series, containers: pd.Series, templates: pd.Series) -> pd.Series:
-        texts = [
-            main_text(h or "", c or "", () if t is None else frozenset(t.tolist()))
-            for h, c, t in zip(html, containers, templates)
-        ]
-        return pd.Series(texts, dtype=object)
+    def text(html: pd.Series, containers: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h or "", c or "") for h, c in zip(html, containers)], dtype=object)
 
     return (
-        hosted.join(bounded_broadcast(cut_lineage(wrappers)), [host, kind], "left")
-        .withColumn("text", text("html", container, template))
+        hosted.join(bounded_broadcast(cut_lineage(wrappers.toDF(host, kind, container))), [host, kind], "left")
+        .withColumn("text", text("html", container))
         .select(*[F.col(f"`{c}`") for c in pages.columns], "text")
     )
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 import pytest
 
-from contrail.llm.html_text import extract, fold, infer_wrapper, main_container, main_text
+from contrail.llm.html_text import extract, fold, infer_wrapper, main_container, main_text, parsed, read, shown, stream
 
 rng = random.Random(9)
 
@@ -56,10 +57,10 @@ def test_odd_pages(spark):
 
 def test_wrapper_has_repeated_and_optional_groups():
     assert fold(list("xababaabby")) == ["x", ("+", ("a", "b")), ("+", ("a",)), ("+", ("b",)), "y"]
-    one, two = "<ul><li>a</li><li>b</li></ul><p>t</p>", "<ul><li>a</li><li>b</li><li>c</li></ul><hr><p>t</p>"
-    assert infer_wrapper([one, two]) == [
-        "ul", ("+", ("li", "#text", "/li")), "/ul", ("?", ("hr",)), "p", "#text", "/p",
-    ]
+    pages = ["<main><h1>t</h1>a</main>" + "<div>x</div>" * n + note for n, note in ((2, ""), (5, ""), (3, "<section>s</section>"))]
+    wrapper = infer_wrapper(stream(read(page)) for page in pages)
+    assert shown(wrapper) == "main h1 #text /h1 #text /main (div #text /div)+ (section #text /section)?"
+    assert parsed(json.dumps(wrapper)) == wrapper
 
 
 def test_page_unlike_its_host():
@@ -109,13 +110,15 @@ def test_every_template_of_a_host_has_its_own_container(spark):
     assert extract(df).where("text != expected").collect() == []
 
 
-def test_template_text_inside_the_article_is_left_out(spark):
-    def page(i):
-        more = "<div class=c7>Read next</div>" if i % 3 else ""
-        return f"<article><h1>Title</h1><p>story {i} {'a b ' * 9}</p>{more}<p>Written by us</p></article>"
-
-    rows = [(f"http://a/{i}", page(i), f"Title\nstory {i} {'a b ' * 9}".strip()) for i in range(12)]
-    copy = f"Title\nstory 1 {'a b ' * 9}".strip() + "\nRead next\nWritten by us"
-    rows += [(f"http://copies/{i}", page(1), copy) for i in range(5)]
+@pytest.mark.parametrize("pages", [1, 2, 6, 40])
+def test_text_stays_however_often_it_comes_again(spark, pages):
+    """Recipes whose headings are the same on every page, and parts named after a subject."""
+    menu = "<nav>menu</nav><div class='site-footer links'>imprint</div><div id='ad-1'>buy</div>"
+    rows = []
+    for i in range(pages):
+        body = f"<h1>Cake {i}</h1><h2>Ingredients</h2><ul><li>flour {i}</li><li>salt</li></ul><h2>Method</h2><p>stir {i} times"
+        subject = "<h2 id='search-algorithms'>Search</h2><section id='social-history'><p>Who baked it</section>"
+        text = f"Cake {i}\nIngredients\nflour {i}\nsalt\nMethod\nstir {i} times\nSearch\nWho baked it"
+        rows.append((f"http://a/{i}", f"{menu}<div class=recipe>{body}{subject}</div>{menu}", text))
     df = spark.createDataFrame(rows, "url string, html string, expected string")
     assert extract(df).where("text != expected").collect() == []
