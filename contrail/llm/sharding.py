@@ -6,8 +6,8 @@ candidate keys are counted in all partitions at once, and new candidates are
 set between the nearest two, until every cut is close enough to its place.
 Then each document goes where it belongs in a single exchange.
 
-Cuts fall between texts where that is close enough, and otherwise between the
-copies of one text, so no group of copies is too large for a shard. Each shard
+Cuts between shards fall between texts, except in large groups of copies, which
+are cut so that no group is too large for a shard. Each shard
 is made of many blocks, cut in the same way, so that many tasks share the work
 of numbering its rows.
 """
@@ -30,6 +30,8 @@ BLOCKS_PER_SHARD = 32
 # How far a cut may be from its place, as a share of a shard.
 TOLERANCE = 0.01
 PROBES = 16
+# Equal texts that take less than this share of a shard, or than two of the largest document, stay together.
+SMALL_GROUP = 0.05
 # Bytes that a document takes besides its text.
 OVERHEAD = 16
 COPY_BITS = 20
@@ -95,10 +97,32 @@ def find_cuts(facts: DataFrame, parts: int, allowed: float) -> tuple[np.ndarray,
         size, count = np.concatenate([size, more_size])[order], np.concatenate([count, more_count])[order]
 
 
+def spare_groups(facts: DataFrame, cuts: np.ndarray, below: np.ndarray, every: int, small: float) -> tuple[np.ndarray, np.ndarray]:
+    """Move each cut between two shards out of a small group of equal texts.
+
+    A group of less than ``small`` bytes goes whole to the nearer side. Cuts blocks that this passes move along, so their order stays."""
+    at = np.arange(every - 1, len(cuts), every)
+    at = at[cuts[at] % (1 << COPY_BITS) > 0]
+    start = cuts[at] >> COPY_BITS << COPY_BITS
+    keys = np.unique(np.concatenate([start, cuts[at], start + (1 << COPY_BITS)]))
+    if not len(at):
+        return cuts, below
+    size, rows = count_below(facts, keys)
+    for cut, low in zip(at, start):
+        one, here, two = np.searchsorted(keys, [low, cuts[cut], low + (1 << COPY_BITS)])
+        if size[two] - size[one] < small:
+            nearer = one if size[here] - size[one] <= size[two] - size[here] else two
+            for values, new in ((cuts, keys[nearer]), (below, rows[nearer])):
+                values[: cut + 1] = np.minimum(values[: cut + 1], new)
+                values[cut:] = np.maximum(values[cut:], new)
+    return cuts, below
+
+
 def shard_documents(docs: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE) -> DataFrame:
     """``docs`` with its ``shard`` from 0 and its ``slot`` in the shard from 0, without gaps.
 
-    Shards differ in bytes by no more than the tolerance and one document. NULL
+    Shards differ in bytes by no more than the tolerance, one document and half a
+    small group of equal texts, which is never split. NULL
     texts count as empty and lie with the empty ones, a NULL ``doc_id`` is
     ordered like any other, and repeated rows get slots of their own. With
     fewer documents than shards some shards are empty. Columns of ``docs``
@@ -108,8 +132,9 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, tolerance: float = TO
     docs = docs.drop("shard", "slot")
     facts = cut_lineage(docs.select(order_key().alias("key"), document_size().alias("size")))
     blocks = shards * BLOCKS_PER_SHARD
-    total = facts.agg(F.sum("size")).first()[0] or 0
+    total, largest = facts.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max("size"), F.lit(0))).first()
     cuts, below = find_cuts(facts, blocks, tolerance * total / shards)
+    cuts, below = spare_groups(facts, cuts, below, BLOCKS_PER_SHARD, max(SMALL_GROUP * total / shards, 2 * largest))
     first = np.concatenate([[0], below])
 
     @F.pandas_udf("int")
