@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from contrail.operators.facts_sql import FLIGHT_FACTS_SQL
 from contrail.operators.numbering import number_rows
 from contrail.operators.rollup import monthly_summaries, period_rollup
 from contrail.plans import bronze_batches, star_jobs
@@ -17,31 +18,11 @@ from contrail.schemas import SILVER_COLUMNS
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import duck_for, scale_dir
 
-FACTS_SQL = """
-WITH latest AS (
-  SELECT *, row_number() OVER (
-    PARTITION BY FlightDate, Reporting_Airline, Flight_Number_Reporting_Airline, Origin, Dest
-    ORDER BY source_file DESC, ArrDelay DESC NULLS LAST, DepDelayMinutes DESC NULLS LAST, ArrDelayMinutes DESC NULLS LAST,
-             AirTime DESC NULLS LAST, Distance DESC NULLS LAST, Cancelled DESC NULLS LAST) AS place
-  FROM flight_records
-), codes AS (
-  SELECT iata, row_number() OVER (ORDER BY iata) AS airport_key
-  FROM (SELECT DISTINCT * FROM airports WHERE country = 'US' AND iata <> '')
-)
-SELECT row_number() OVER (ORDER BY FlightDate NULLS FIRST, Reporting_Airline NULLS FIRST,
-                          Flight_Number_Reporting_Airline NULLS FIRST, Origin NULLS FIRST, Dest NULLS FIRST),
-       CASE WHEN regexp_full_match(FlightDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(FlightDate AS DATE) END,
-       Reporting_Airline, Flight_Number_Reporting_Airline, coalesce(o.airport_key, 0), coalesce(d.airport_key, 0),
-       DepDelayMinutes, ArrDelayMinutes, AirTime, Distance, Cancelled
-FROM latest LEFT JOIN codes o ON Origin = o.iata LEFT JOIN codes d ON Dest = d.iata
-WHERE place = 1
-"""
-
 
 def test_facts_equal_sql(spark, scratch):
     folder = scale_dir("sf0.01")
     facts = star_jobs.flight_fact_table_job(spark, folder, f"{scratch}/facts")
-    assert_same_rows(rows_of_spark(facts), duck_for(folder).execute(FACTS_SQL).fetchall())
+    assert_same_rows(rows_of_spark(facts), duck_for(folder).execute(FLIGHT_FACTS_SQL).fetchall())
     days = spark.table("date_dimension").select("full_date")
     assert facts.where("full_date IS NOT NULL").join(days, "full_date", "left_anti").isEmpty()
 
