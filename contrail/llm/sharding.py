@@ -122,11 +122,10 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, tolerance: float = TO
     """``docs`` with its ``shard`` from 0 and its ``slot`` in the shard from 0, without gaps.
 
     Shards differ in bytes by no more than the tolerance, one document and half a
-    small group of equal texts, which is never split. NULL
-    texts count as empty and lie with the empty ones, a NULL ``doc_id`` is
-    ordered like any other, and repeated rows get slots of their own. With
-    fewer documents than shards some shards are empty. Columns of ``docs``
-    named ``shard`` or ``slot`` are replaced.
+    small group of equal texts, which is never split. NULL texts count as empty
+    and lie with the empty ones, a NULL ``doc_id`` is ordered like any other, and
+    repeated rows get slots of their own. With fewer documents than shards some
+    shards are empty. Columns of ``docs`` named ``shard`` or ``slot`` are replaced.
     """
     spark = docs.sparkSession
     docs = docs.drop("shard", "slot")
