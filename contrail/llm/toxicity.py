@@ -2,11 +2,13 @@
 
 Insults are learned, not listed: the beginnings of words that occur in many
 toxic training texts and hardly any clean ones form a lexicon, which also
-catches inflected forms and languages nobody wrote a list for. The features of
+catches inflected forms and languages nobody wrote a list for. Short words count
+as a whole. The features of
 a text are the density of such words, how often they stand near a
 second-person pronoun, and the rates of capitals, expressive punctuation and
 obfuscated spelling. Isotonic regression turns the trees' output into a
-probability.
+probability. It is fitted on texts that neither the lexicon nor the trees had
+seen when they judged them, so probabilities are not too sure of themselves.
 
 Training looks at a bounded number of labelled texts. Scoring is a narrow pass
 over all texts inside the JVM and moves no rows.
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -32,6 +35,8 @@ TRAINING_ROWS = 12_000
 # Every fifth document by checksum is never trained on, so scores can be judged.
 FOLDS = 5
 STEM_LETTERS = (4, 8)
+# Training texts are split into so many parts; each is judged by what the others teach.
+PARTS = 4
 # A stem must be so many times likelier in a toxic text than in a clean one,
 # and occur in so many toxic texts: this share of them, but never under three.
 STEM_RATIO = 20.0
@@ -50,7 +55,9 @@ def held_out(doc_id: Column) -> Column:
 
 @dataclass
 class ToxicityModel:
-    """A trained scorer. Without trees every text gets the ``base_rate``."""
+    """A trained scorer. Without trees every text gets the ``base_rate``.
+
+    ``stems`` holds beginnings of words, and whole words with a blank after them."""
 
     stems: list[str]
     base_rate: float
@@ -62,7 +69,8 @@ def features(text: Column, stems: list[str]) -> Column:
     """Array of dense features of ``text``; a NULL text is empty."""
     text = F.coalesce(text, F.lit(""))
     size = F.length(text) + 1
-    insult = rf"(?<!\p{{L}})(?:{'|'.join(map(re.escape, stems)) or NO_STEM})"
+    parts = [re.escape(stem.strip()) + (r"(?!\p{L})" if stem.endswith(" ") else "") for stem in stems]
+    insult = rf"(?<!\p{{L}})(?:{'|'.join(parts) or NO_STEM})"
     pronoun = rf"(?<!\p{{L}})(?:{'|'.join(SECOND_PERSON)})(?!\p{{L}})"
     between = r"(?:[^\p{L}]+\p{L}+){0,3}?[^\p{L}]+"
 
@@ -84,31 +92,53 @@ def features(text: Column, stems: list[str]) -> Column:
     )
 
 
-def learn_stems(sample: DataFrame) -> list[str]:
-    """Beginnings of words that mark toxic texts; ``sample`` has ``text`` and ``toxic``.
+def one_text_each(sample: DataFrame, end: str) -> DataFrame:
+    """One row of those with the same ``end`` (a column), the same one in every run."""
+    rest = [c for c in sample.columns if c != end]
+    first = F.min(F.struct(F.xxhash64("text"), *rest)).alias("first")
+    return sample.groupBy(end).agg(first).select(end, *[f"first.{c}" for c in rest])
+
+
+def learn_stems(sample: DataFrame) -> list[list[str]]:
+    """Beginnings of words, and short words, that mark toxic texts.
+
+    ``sample`` has ``text``, its ``head`` and ``tail``, ``toxic`` and ``part``. Returns one
+    list for each part, learned from the other parts, and last one learned from all.
 
     Copies of one toxic text would make all of its words look like insults, so
     of texts with the same beginning or end only one is looked at.
     """
     least, most = STEM_LETTERS
-    different = sample.dropDuplicates(["head"]).dropDuplicates(["tail"])
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    long_words = F.filter(words, lambda w: F.length(w) >= least)
+    different = cut_lineage(one_text_each(one_text_each(sample, "head"), "tail").select("text", "toxic", "part"))
+    words = F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), lambda w: w != "")
     stems = F.transform(
-        long_words,
-        lambda w: F.transform(F.sequence(F.lit(least), F.least(F.lit(most), F.length(w))), lambda n: F.substring(w, F.lit(1), n)),
+        words,
+        lambda w: F.when(F.length(w) < least, F.array(F.concat(w, F.lit(" ")))).otherwise(
+            F.transform(F.sequence(F.lit(least), F.greatest(F.lit(least), F.least(F.lit(most), F.length(w)))),
+                        lambda n: F.substring(w, F.lit(1), n))
+        ),
     )
-    toxic = F.sum("toxic")
-    counted = cut_lineage(different.select("toxic", F.explode(F.array_distinct(F.flatten(stems))).alias("stem"))
-                          .groupBy("stem").agg(toxic.alias("toxic"), F.count(F.lit(1)).alias("texts")))
-    n_toxic, n = different.agg(F.coalesce(toxic, F.lit(0)), F.count(F.lit(1))).first()
-    ratio = ((F.col("toxic") + 0.5) / (n_toxic + 1)) / ((F.col("texts") - F.col("toxic") + 0.5) / (n - n_toxic + 1))
-    marked = counted.where((F.col("toxic") >= max(3, STEM_SHARE * n_toxic)) & (ratio >= STEM_RATIO))
-    kept: list[str] = []
-    for (stem,) in sorted(marked.select("stem").collect(), key=lambda row: (len(row[0]), row[0])):
-        if not any(stem.startswith(shorter) for shorter in kept):
-            kept.append(stem)
-    return kept
+    # The last group leaves no part out.
+    groups = [F.col("part") != part for part in range(PARTS)] + [F.lit(True)]
+    counts = [c for i, group in enumerate(groups)
+              for c in (F.count_if(group & (F.col("toxic") == 1)).alias(f"toxic_{i}"), F.count_if(group).alias(f"texts_{i}"))]
+    totals = different.agg(*counts).first()
+    marks = []
+    for i in range(len(groups)):
+        toxic, clean = F.col(f"toxic_{i}"), F.col(f"texts_{i}") - F.col(f"toxic_{i}")
+        n_toxic, n_clean = totals[f"toxic_{i}"], totals[f"texts_{i}"] - totals[f"toxic_{i}"]
+        ratio = ((toxic + 0.5) / (n_toxic + 1)) / ((clean + 0.5) / (n_clean + 1))
+        marks.append((toxic >= max(3, STEM_SHARE * n_toxic)) & (ratio >= STEM_RATIO))
+    counted = different.select("toxic", "part", F.explode(F.array_distinct(F.flatten(stems))).alias("stem")).groupBy("stem").agg(*counts)
+    marked = counted.select("stem", F.array(*marks).alias("marks")).where(F.exists("marks", lambda m: m)).collect()
+    lists: list[list[str]] = []
+    for i in range(len(groups)):
+        kept: list[str] = []
+        for stem in sorted((row.stem for row in marked if row.marks[i]), key=lambda stem: (len(stem), stem)):
+            if not any(stem.startswith(shorter) for shorter in kept):
+                kept.append(stem)
+        lists.append(kept)
+    return lists
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
@@ -124,22 +154,32 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     )
     text = F.coalesce("text", F.lit(""))
+    head = F.substring(text, 1, 64)
     sample = cut_lineage(
-        docs.select("doc_id", text.alias("text"), F.substring(text, 1, 64).alias("head"), F.substring(text, -64, 64).alias("tail"))
+        docs.select(
+            "doc_id", text.alias("text"), head.alias("head"), F.substring(text, -64, 64).alias("tail"),
+            F.pmod(F.xxhash64(head), F.lit(PARTS)).alias("part"),  # copies share a part
+        )
         .join(F.broadcast(chosen), "doc_id")
         .drop("doc_id")
     )
     base_rate = sample.agg(F.avg("toxic")).first()[0] or 0.0
     if base_rate in (0.0, 1.0):
         return ToxicityModel([], base_rate)
-    stems = learn_stems(sample)
-    rows_in = cut_lineage(sample.select("toxic", features(F.col("text"), stems).alias("values"))).select(
-        "toxic", array_to_vector("values").alias("features")
+    *stems_without, stems = learn_stems(sample)
+    values = F.coalesce(*[F.when(F.col("part") == i, features(F.col("text"), known)) for i, known in enumerate(stems_without)])
+    # A few numbers for each training text: one task reads them faster than many.
+    rows_in = cut_lineage(sample.select("toxic", "part", values.alias("values"))).coalesce(1).select(
+        "toxic", "part", array_to_vector("values").alias("features")
     )
-    trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, seed=1).fit(rows_in)
-    judged = trees.transform(rows_in).select("toxic", vector_to_array("probability")[1].alias("raw"))
-    calibration = IsotonicRegression(labelCol="toxic", featuresCol="raw").fit(judged)
-    return ToxicityModel(stems, base_rate, trees, calibration)
+    learner = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, seed=1)
+    judged = []
+    for part in range(PARTS):
+        others, own = rows_in.where(F.col("part") != part), rows_in.where(F.col("part") == part)
+        if not others.isEmpty():
+            judged.append(learner.fit(others).transform(own).select("toxic", vector_to_array("probability")[1].alias("raw")))
+    calibration = IsotonicRegression(labelCol="toxic", featuresCol="raw").fit(cut_lineage(reduce(DataFrame.unionAll, judged)))
+    return ToxicityModel(stems, base_rate, learner.fit(rows_in), calibration)
 
 
 def add_score(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:

@@ -14,12 +14,15 @@ WORDS = "river table green window paper morning silver garden letter bridge".spl
 
 @pytest.fixture(scope="module")
 def sample(spark):
-    """Every fifth text holds an inflected made-up insult."""
+    """Every fifth text holds a made-up insult, short or inflected."""
     rng, rows, labels = random.Random(5), [], []
     for i in range(600):
         words = rng.choices(WORDS, k=rng.randint(5, 60))
         if i % 5 == 0:
-            words.insert(rng.randrange(len(words)), "zorkel" + rng.choice(["n", "heit", "ig", "te"]))
+            insult = "gub" if i % 3 == 0 else "zorkel" + rng.choice(["n", "heit", "ig", "te"])
+            words.insert(rng.randrange(len(words)), insult)
+        elif i % 7 == 0:
+            words.append("gubel")  # harmless, though it begins like an insult
         rows.append((i, " ".join(words).capitalize()))
         labels.append((i, int(i % 5 == 0)))
     odd = [(None, "zorkeln"), (1000, None), (1001, ""), (1002, "river " * 50_000), (1, rows[1][1])]
@@ -32,12 +35,21 @@ def sample(spark):
 def test_finds_held_out_insults(sample):
     docs, labels = sample
     model = train(docs, labels)
-    assert model.stems == ["zork"]
+    assert model.stems == ["gub ", "zork"]
     rows = add_score(docs, model, "chance").where(held_out(F.col("doc_id"))).select("doc_id", "chance").collect()
     assert len(rows) > 80
     assert all((r.chance >= 0.5) == (r.doc_id < 600 and r.doc_id % 5 == 0) for r in rows)
 
 
+def test_reruns_agree(sample):
+    docs, labels = sample
+    scores = [
+        {(r.doc_id, r.text): r.chance for r in add_score(d, train(d, labels), "chance").select("doc_id", "text", "chance").collect()}
+        for d in (docs, docs.repartition(5, "text"))
+    ]
+    assert scores[0] == scores[1]
+
+
 def test_drops_only_toxic_rows(sample):
     docs, labels = sample
     kept = drop_toxic(docs, labels)
