@@ -19,7 +19,9 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -173,13 +175,18 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
         "toxic", "part", array_to_vector("values").alias("features")
     )
     learner = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, seed=1)
-    judged = []
-    for part in range(PARTS):
-        others, own = rows_in.where(F.col("part") != part), rows_in.where(F.col("part") == part)
-        if not others.isEmpty():
-            judged.append(learner.fit(others).transform(own).select("toxic", vector_to_array("probability")[1].alias("raw")))
+    # The last model learns from every part; the others judge the part they leave out.
+    taught = [rows_in.where(F.col("part") != part) for part in range(PARTS)] + [rows_in]
+    # A fit is a long row of very short jobs, so all fits run side by side.
+    with ThreadPool(len(taught)) as pool:
+        fit = inheritable_thread_target(docs.sparkSession)(lambda rows: None if rows.isEmpty() else learner.fit(rows))
+        *judges, trees = pool.map(fit, taught, chunksize=1)
+    judged = [
+        judge.transform(rows_in.where(F.col("part") == part)).select("toxic", vector_to_array("probability")[1].alias("raw"))
+        for part, judge in enumerate(judges) if judge
+    ]
     calibration = IsotonicRegression(labelCol="toxic", featuresCol="raw").fit(cut_lineage(reduce(DataFrame.unionAll, judged)))
-    return ToxicityModel(stems, base_rate, learner.fit(rows_in), calibration)
+    return ToxicityModel(stems, base_rate, trees, calibration)
 
 
 def add_score(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
