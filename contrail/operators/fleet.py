@@ -152,3 +152,60 @@ def cancellation_streaks(legs: DataFrame, share: float = 0.25) -> DataFrame:
         F.sum("_legs").alias("flights"),
         F.sum("_cancelled").alias("cancelled_flights"),
     ).drop("_run")
+
+
+def ground_occupancy(legs: DataFrame) -> DataFrame:
+    """Aircraft standing at each airport per day: stands, their minutes, and the
+    most aircraft at one moment with the first moment that many stood there.
+
+    An aircraft stands between two flown legs in a row if it left from where it
+    had arrived. Arrivals and departures are netted per moment before they are
+    summed up in order of time, so an aircraft leaving just as another comes in
+    makes room for it.
+    """
+    day, place = ["_tail", "flight_date"], ["airport_code", "flight_date"]
+    flown = (
+        legs.where(F.col("tail_number").isNotNull() & ~is_true(F.col("cancelled")))
+        .select(
+            F.upper(F.trim("tail_number")).alias("_tail"),
+            "flight_date",
+            "leg_id",
+            "scheduled_departure",
+            upper_code("origin").alias("_origin"),
+            upper_code("destination").alias("airport_code"),
+            F.unix_micros("actual_departure").alias("_departed"),
+            F.unix_micros("actual_arrival").alias("_from"),
+        )
+        .repartition(*day)
+        .dropDuplicates([*day, "leg_id"])
+    )
+    in_order = Window.partitionBy(*day).orderBy("scheduled_departure", "leg_id")
+    stands = flown.select(
+        *place,
+        "_from",
+        F.lead("_departed").over(in_order).alias("_until"),
+        F.lead("_origin").over(in_order).alias("_left_from"),
+    ).where((F.col("_left_from") == F.col("airport_code")) & (F.col("_until") > F.col("_from")))
+    comes = F.struct(F.col("_from").alias("at"), F.lit(1).alias("change"), (F.col("_until") - F.col("_from")).alias("stay"))
+    goes = F.struct(F.col("_until").alias("at"), F.lit(-1).alias("change"), F.lit(0).cast("long").alias("stay"))
+    moments = (
+        stands.select(*place, F.explode(F.array(comes, goes)).alias("_event"))
+        .groupBy(*place, F.col("_event.at").alias("_at"))
+        .agg(
+            F.sum("_event.change").alias("_change"),
+            F.count_if(F.col("_event.change") > 0).alias("_stands"),
+            F.sum("_event.stay").alias("_stay"),
+        )
+    )
+    present = F.sum("_change").over(Window.partitionBy(*place).orderBy("_at"))
+    peak = F.max(F.struct("_present", (-F.col("_at")).alias("_earliest")))
+    days = moments.withColumn("_present", present).groupBy(*place).agg(
+        F.sum("_stands").alias("stands"), (F.sum("_stay") / MICROS_PER_MINUTE).alias("ground_minutes"), peak.alias("_peak")
+    )
+    return days.select(
+        *place,
+        "stands",
+        "ground_minutes",
+        F.col("_peak._present").alias("peak_aircraft"),
+        F.timestamp_micros(-F.col("_peak._earliest")).alias("peak_start"),
+    )

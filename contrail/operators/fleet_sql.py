@@ -81,3 +81,57 @@ SELECT year(d)::INT AS flight_year, month(d)::INT AS flight_month, Reporting_Air
     AS final_on_time_percentage
 FROM chosen GROUP BY ALL
 """
+
+AIRPORT_GROUND_OCCUPANCY_SQL = """
+WITH leg AS (
+  SELECT DISTINCT leg_id, upper(trim(tail_number)) AS tail, flight_date, scheduled_departure,
+    upper(origin) AS org, upper(destination) AS dst, actual_departure, actual_arrival
+  FROM fleet_legs WHERE tail_number IS NOT NULL AND NOT cancelled
+), paired AS (
+  SELECT dst AS airport_code, flight_date, actual_arrival AS a, lead(actual_departure) OVER w AS d, lead(org) OVER w AS left_from
+  FROM leg WINDOW w AS (PARTITION BY tail, flight_date ORDER BY scheduled_departure, leg_id)
+), stand AS (SELECT * FROM paired WHERE left_from = airport_code AND d > a
+), together AS (
+  SELECT s.airport_code, s.flight_date, s.a, count(*) AS n
+  FROM (SELECT DISTINCT airport_code, flight_date, a FROM stand) s
+  JOIN stand o ON o.airport_code = s.airport_code AND o.flight_date = s.flight_date AND o.a <= s.a AND o.d > s.a
+  GROUP BY ALL
+), peak AS (SELECT airport_code, flight_date, n, a FROM together
+  QUALIFY row_number() OVER (PARTITION BY airport_code, flight_date ORDER BY n DESC, a) = 1
+)
+SELECT airport_code, flight_date, count(*) AS stands, sum(epoch_us(d) - epoch_us(s.a)) / 6e7 AS ground_minutes,
+  any_value(p.n) AS peak_aircraft, any_value(p.a) AS peak_start
+FROM stand s JOIN peak p USING (airport_code, flight_date) GROUP BY ALL
+"""
+
+SAME_DAY_ITINERARIES_SQL = """
+WITH RECURSIVE leg AS (
+  SELECT DISTINCT leg_id, flight_date AS day, upper(origin) AS org, upper(destination) AS dst,
+    scheduled_departure AS dep, scheduled_arrival AS arr
+  FROM fleet_legs WHERE scheduled_arrival > scheduled_departure
+), trip AS (
+  SELECT day, org, dst, dep, arr, 1 AS n FROM leg
+  UNION
+  SELECT t.day, t.org, l.dst, t.dep, l.arr, n + 1
+  FROM trip t JOIN leg l ON l.day = t.day AND l.org = t.dst AND l.dep >= t.arr + INTERVAL 40 MINUTE
+)
+SELECT org AS origin_code, dst AS destination_code, count(DISTINCT day) AS days, min(n)::BIGINT AS fewest_legs,
+  min(epoch_us(arr) - epoch_us(dep)) / 6e7 AS fastest_minutes
+FROM trip WHERE org <> dst GROUP BY ALL
+"""
+
+DISRUPTION_EPISODES_SQL = """
+WITH leg AS (
+  SELECT DISTINCT leg_id, upper(origin) AS airport_code, scheduled_departure AS due, cancelled,
+    (epoch_us(actual_departure) - epoch_us(scheduled_departure)) / 6e7 AS delay
+  FROM fleet_legs
+), disrupted AS (
+  SELECT *, coalesce(due > lag(due) OVER (PARTITION BY airport_code ORDER BY due, leg_id) + INTERVAL 120 MINUTE, true) AS starts
+  FROM leg WHERE cancelled OR delay >= 15
+), numbered AS (
+  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY airport_code ORDER BY due, leg_id) AS episode FROM disrupted
+)
+SELECT airport_code, min(due) AS started_at, max(due) AS ended_at, count(*) FILTER (cancelled) AS cancelled_departures,
+  count(*) FILTER (NOT cancelled) AS late_departures, coalesce(sum(delay) FILTER (NOT cancelled), 0) AS delay_minutes
+FROM numbered GROUP BY airport_code, episode
+"""

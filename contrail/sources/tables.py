@@ -17,9 +17,14 @@ AIRLINE_SNAPSHOTS = "airline_snapshots"
 FLEET_LEGS = "fleet_legs"
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    """Where the dataset ``name`` lies under ``tables_dir``."""
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the dataset ``name`` from ``tables_dir``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def flight_records(spark: SparkSession, tables_dir: str) -> DataFrame:
