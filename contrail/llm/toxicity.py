@@ -39,6 +39,8 @@ FOLDS = 5
 STEM_LETTERS = (4, 8)
 # Training texts are split into so many parts; each is judged by what the others teach.
 PARTS = 4
+# Models fitted at a time. Each keeps the driver busy with very short jobs, which costs it memory.
+FITS_AT_ONCE = 2
 # A stem must be so many times likelier in a toxic text than in a clean one,
 # and occur in so many toxic texts: this share of them, but never under three.
 STEM_RATIO = 20.0
@@ -177,8 +179,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
     learner = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, seed=1)
     # The last model learns from every part; the others judge the part they leave out.
     taught = [rows_in.where(F.col("part") != part) for part in range(PARTS)] + [rows_in]
-    # A fit is a long row of very short jobs, so all fits run side by side.
-    with ThreadPool(len(taught)) as pool:
+    # A fit is a long row of very short jobs that leaves most cores idle, so fits run side by side.
+    with ThreadPool(FITS_AT_ONCE) as pool:
         fit = inheritable_thread_target(docs.sparkSession)(lambda rows: None if rows.isEmpty() else learner.fit(rows))
         *judges, trees = pool.map(fit, taught, chunksize=1)
     judged = [
