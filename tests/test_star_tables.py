@@ -4,6 +4,7 @@ against plain SQL over the same tables."""
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -85,6 +86,17 @@ def test_rollup_of_odd_months(spark):
     assert period_rollup(monthly_summaries(silver.where("false"))).count() == 0
 
 
+def test_rollup_takes_time_in_line_with_routes(spark):
+    """Made up: three months in which an airline never flies a route twice."""
+    route = [F.lit("X").alias("airline_code"), F.col("id").cast("string").alias("origin_code"), F.lit("B").alias("destination_code")]
+    rest = [F.lit(5.0).alias("ArrDelayMinutes"), F.lit(False).alias("is_cancelled"), F.lit(2021).alias("flight_year")]
+    silver = spark.range(300_000).select(*route, *rest, (F.col("id") % 3 + 1).cast("int").alias("flight_month"))
+    start = time.monotonic()
+    rollup = period_rollup(monthly_summaries(silver)).collect()
+    assert time.monotonic() - start < 60
+    assert {(r.period_type, r.routes) for r in rollup} == {("month", 100_000), ("quarter", 300_000), ("year", 300_000)}
+
+
 def test_lookups_read_few_files(spark, scratch):
     folder = scale_dir("sf0.01")
     costs = star_jobs.silver_lookup_layout_job(spark, folder, root=f"{scratch}/layout").cache()
