@@ -26,15 +26,16 @@ def load_new_files(spark: SparkSession, found: DataFrame, table: str, root: str)
 
     A run's rows form one partition, shown to readers in one step: a run that
     was stopped left nothing and is simply repeated. A run that finds no new
-    file changes nothing.
+    file changes nothing. Rows are written by the tasks that read them, so no task
+    gathers more than its share of a run.
     """
     if not current_version(spark, table):
-        publish_table(found.withColumn(RUN, F.lit(1)), table, root, [RUN])
+        publish_table(found.withColumn(RUN, F.lit(1)), table, root, [RUN], balanced=False)
         return
     taken = spark.table(table).select("source_file").distinct()
     new = found.join(bounded_broadcast(taken), "source_file", "left_anti").select(*found.columns)
     if new.isEmpty():
         return
     run = spark.table(table).agg(F.max(RUN)).first()[0] + 1
-    version = replace_partitions(new.withColumn(RUN, F.lit(run)), table, root, [RUN], [(run,)])
+    version = replace_partitions(new.withColumn(RUN, F.lit(run)), table, root, [RUN], [(run,)], balanced=False)
     switch_table(spark, table, version)

@@ -49,6 +49,12 @@ def test_each_file_is_loaded_by_the_first_run_that_finds_it(spark, scratch):
     assert sorted(tuple(r) for r in history.collect()) == [("a", 1, 2), ("b", 2, 1)]
 
 
+def test_loaded_rows_are_not_gathered_in_one_task(spark, scratch):
+    found = spark.range(0, 400, numPartitions=4).selectExpr("concat('f', id % 5) AS source_file", "id")
+    file_loads.load_new_files(spark, found, "spread_loads_probe", f"{scratch}/spread_loads")
+    assert len(spark.table("spread_loads_probe").inputFiles()) == 4
+
+
 def test_a_new_publication_replaces_the_served_rows(spark, scratch):
     base, schemas = f"{scratch}/serving", {"probe_kpis": spark.range(1).schema}
     for publication, rows in (("one", 3), ("two", 5)):
