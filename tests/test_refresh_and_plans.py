@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from unittest import mock
 
 from pyspark.sql import functions as F
 
@@ -50,6 +51,24 @@ def test_refresh_then_month_rerun(spark, scratch):
     assert refresh.read_published(spark, "bronze_flights").count() == raw
 
 
+def test_silver_rows_move_before_they_get_their_further_columns(spark, scratch):
+    written = []
+    root, write = f"{scratch}/narrow", refresh.write_version
+
+    def watched(df, name, *args, balanced=True, **more):
+        written.append((name, _plan(df.hint("rebalance", *args[1]) if balanced and args[1] else df)))
+        return write(df, name, *args, balanced=balanced, **more)
+
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")  # plans name all columns
+    try:
+        with mock.patch.object(refresh, "write_version", watched):
+            refresh.raw_to_gold_refresh(spark, scale_dir("sf0.001"), root)
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    moved = dict(written)["silver_flights"].split("REBALANCE_PARTITIONS_BY_COL")
+    assert len(moved) == 2 and "airline_code" in moved[0] and "airline_code" not in moved[1]
+
+
 def test_month_rerun_after_any_other_job_and_with_an_emptied_month(spark, scratch):
     root, folder = f"{scratch}/rerun", scale_dir("sf0.001")
     refresh.raw_to_gold_refresh(spark, folder, root)
