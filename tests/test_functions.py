@@ -100,6 +100,13 @@ def test_iso_dates_only(spark):
     assert got == [dt.date(2021, 1, 5), None, None, None, None, None, None]
 
 
+def test_iso_dates_are_cast_not_parsed_by_pattern(spark):
+    days = spark.createDataFrame([("2024-02-29",), ("2023-02-29",), ("2024-02-29\n",), (" 2024-02-29",), ("0000-01-01",)], "d string")
+    parsed = days.select(X.parse_iso_date("d").alias("day"))
+    assert [r[0] for r in parsed.select(F.col("day").cast("string")).collect()] == ["2024-02-29", None, None, None, "0000-01-01"]
+    assert "timestamp" not in parsed._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_percentage_divides_first(spark):
     df = spark.createDataFrame([(23, 160), (1, 0)], "a long, b long")
     assert [r[0] for r in df.select(X.percentage("a", "b")).collect()] == [14.37, None]
