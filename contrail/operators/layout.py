@@ -29,8 +29,9 @@ def cluster_rows(df: DataFrame, by: Sequence[str], first: str, second: str, file
 
     Every period ``by`` fills ``files`` files evenly, or one for each row if it
     has fewer. Counts per value of ``first`` and the distinct values of
-    ``second`` decide the order; rows equal in both are spread by a hash, so one
-    frequent pair does not end in one task."""
+    ``second`` decide the order. Only rows of pairs that lie in several files are
+    numbered, spread by a hash, so one frequent pair does not end in one task; all
+    others are placed where they are read. ``df`` is read several times."""
     bands = max(1, round(math.sqrt(files)))
     period = Window.partitionBy(*by)
     up_to = period.orderBy(first).rowsBetween(Window.unboundedPreceding, 0)
@@ -44,11 +45,29 @@ def cluster_rows(df: DataFrame, by: Sequence[str], first: str, second: str, file
         df.join(bounded_broadcast(cut), _all_same([(c, f"_{c}") for c in (*by, first)]))
         .join(bounded_broadcast(turns), F.col(second).eqNullSafe(F.col("_code")))
         .withColumn("_turn", F.when(F.col("_band") % 2 == 0, F.col("_turn")).otherwise(-F.col("_turn")))
-        .withColumn("_spread", F.xxhash64(*df.columns))
+        .select(*df.columns, F.struct("_band", "_turn", F.col(first).alias("_first")).alias("_pair"))
     )
-    numbered = number_rows(placed, ["_band", "_turn", first, "_spread"], "_place", within=by, total="_total")
-    piece = F.floor((F.col("_place") - 1) * F.least("_total", F.lit(files)) / F.col("_total")).cast("int")
-    return numbered.select(*df.columns, piece.alias(name))
+
+    def piece(rows_before: Column, total: Column) -> Column:
+        return F.floor(rows_before * F.least(total, F.lit(files)) / total).cast("int")
+
+    # Pairs of codes in the order of the walk; those in which a file begins place all rows up to the next such pair.
+    before = F.coalesce(F.sum("_rows").over(period.orderBy("_pair").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    walk = placed.groupBy(*by, "_pair").agg(F.count(F.lit(1)).alias("_rows")).select(
+        *[F.col(c).alias(f"_{c}") for c in by], "_pair", "_rows", before.alias("_before"), F.sum("_rows").over(period).alias("_total")
+    )
+    low, high = (piece(F.col("_before") + at, F.col("_total")) for at in (F.lit(0), F.col("_rows") - 1))
+    begins = walk.where((F.col("_before") == 0) | (high > piece(F.col("_before") - 1, F.col("_total")))).groupBy(
+        *[f"_{c}" for c in by]
+    ).agg(F.array_sort(F.collect_list(F.struct("_pair", low.alias("low"), high.alias("high"), "_before", "_total"))).alias("_begins"))
+    latest = F.element_at(F.filter("_begins", lambda begin: begin["_pair"] <= F.col("_pair")), -1)
+    found = placed.join(bounded_broadcast(begins), _all_same([(c, f"_{c}") for c in by])).select(*df.columns, "_pair", latest.alias("_begin"))
+    torn = (F.col("_begin._pair") == F.col("_pair")) & (F.col("_begin.low") < F.col("_begin.high"))
+    whole = found.where(~torn).select(*df.columns, F.col("_begin.high").alias(name))
+    spread = found.where(torn).select(*df.columns, "_begin", F.xxhash64(*df.columns).alias("_spread"))
+    numbered = number_rows(spread, ["_spread"], "_place", within=[*by, first, second])
+    place = piece(F.col("_begin._before") + F.col("_place") - 1, F.col("_begin._total"))
+    return whole.unionByName(numbered.select(*df.columns, place.alias(name)))
 
 
 def file_ranges(stored: DataFrame, first: str, second: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from contrail.operators import layout
 from contrail.operators.facts_sql import FLIGHT_FACTS_SQL
 from contrail.operators.numbering import number_rows
 from contrail.operators.rollup import monthly_summaries, period_rollup
@@ -156,3 +157,20 @@ def test_later_batches_add_columns(spark, scratch):
     assert both.agg(F.sum("Flight_Number_Reporting_Airline")).first() == flights.agg(F.sum("Flight_Number_Reporting_Airline")).first()
     taxi = bronze_batches.taxi_minutes(both, "second").agg(F.sum("taxi_out_minutes"), F.sum("rows_added")).first()
     assert tuple(taxi) == pytest.approx(tuple(flights.where(~earlier).agg(F.sum("TaxiOut"), F.count("*")).first()))
+
+
+def test_only_pairs_that_lie_in_several_files_are_numbered(spark, monkeypatch):
+    numbered = []
+
+    def counted(df, order_by, name="row_num", within=(), total=None):
+        if within:
+            numbered.append(df.count())
+        return number_rows(df, order_by, name, within, total)
+
+    monkeypatch.setattr(layout, "number_rows", counted)
+    rows = [(1, "AA", "ATL", i) for i in range(13)] + [(1, "BB" if i % 2 else None, f"X{i:02d}", i) for i in range(27)]
+    flights = spark.createDataFrame(rows, "month int, airline string, origin string, id int")
+    placed = layout.cluster_rows(flights, ["month"], "airline", "origin", 4, "part").collect()
+    assert numbered == [13]
+    assert [sum(r.part == part for r in placed) for part in range(4)] == [10, 10, 10, 10]
+    assert sorted((r.origin, r.id) for r in placed) == sorted((r[2], r[3]) for r in rows)
