@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 from unittest import mock
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from contrail.operators import gold
 from contrail.plans import gold_jobs, landing_jobs, refresh
 from contrail.plans.layers import load_silver
-from contrail.sinks import table_location
+from contrail.sinks import table_location, write_version
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import scale_dir
 
@@ -69,6 +70,20 @@ def test_silver_rows_move_before_they_get_their_further_columns(spark, scratch):
     assert len(moved) == 2 and "airline_code" in moved[0] and "airline_code" not in moved[1]
 
 
+def test_tables_are_written_by_code_that_the_jvm_compiles(spark, scratch):
+    limit, seen = "spark.sql.codegen.hugeMethodLimit", []
+    before = spark.conf.get(limit)
+    save = DataFrameWriter.save
+
+    def watched(writer, *args, **more):
+        seen.append(spark.conf.get(limit))
+        return save(writer, *args, **more)
+
+    with mock.patch.object(DataFrameWriter, "save", watched):
+        write_version(spark.range(3), "compiled_rows", f"{scratch}/compiled")
+    assert seen == ["8000"] and spark.conf.get(limit) == before
+
+
 def test_month_rerun_after_any_other_job_and_with_an_emptied_month(spark, scratch):
     root, folder = f"{scratch}/rerun", scale_dir("sf0.001")
     refresh.raw_to_gold_refresh(spark, folder, root)
