@@ -70,6 +70,15 @@ def test_silver_rows_move_before_they_get_their_further_columns(spark, scratch):
     assert len(moved) == 2 and "airline_code" in moved[0] and "airline_code" not in moved[1]
 
 
+def test_silver_rows_are_placed_before_they_get_their_further_columns(spark):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")  # plans name all columns
+    try:
+        final, join, earlier = _plan(load_silver(spark, scale_dir("sf0.001"))).partition("BroadcastHashJoin")
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert join and "airline_code" in final and "airline_code" not in earlier
+
+
 def test_tables_are_written_by_code_that_the_jvm_compiles(spark, scratch):
     limit, seen = "spark.sql.codegen.hugeMethodLimit", []
     before = spark.conf.get(limit)
